@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.quality import check_expectations, check_references, feed_row_counts
+from strata.operators.quality import check_expectations, check_references
+from strata.operators.quality import feed_row_counts as count_feed_rows
 from strata.operators.relational import filter_in_values
 from strata.plans import racing as R
 from strata.session import TableStore, store_for
@@ -186,27 +187,62 @@ def refresh_constructor_standings(spark: SparkSession, source_dir: str) -> DataF
 def incremental_standings_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build season-partitioned driver standings batch by batch, oldest first.
 
-    Each step replaces only the seasons its batch touched, computed from the
-    batches up to it; the table after the last batch equals a full recompute.
+    Each step recomputes, from the batches up to it, the seasons the batch
+    affects and replaces only those seasons; the first step creates the
+    table. A batch affects the seasons of its own results and also the
+    seasons whose results join to a driver, team, race or circuit row that
+    is new or changed in the batch, since a dimension row may land after the
+    results that use it. So the table after the last batch equals a full
+    recompute.
     """
     store = store_for(spark, source_dir)
-    table = "driver_standings_incremental"
-    path = store.path("gold", table)
+    path = store.path("gold", "driver_standings_incremental")
     batches = [r[0] for r in discover_batches(spark, source_dir).select("file_date").collect()]
-    for i, file_date in enumerate(batches):
-        if i == 0:
-            _refresh_into_new(spark, source_dir, file_date, path)
+    previous = None
+    for file_date in batches:
+        frames = feeds(spark, source_dir, file_date)
+        silver = silver_frames(frames)
+        seasons = affected_seasons(frames, silver, file_date, previous)
+        standings = R.driver_standings(race_results_frame(silver).join(seasons, "race_year", "left_semi"))
+        if previous is None:
+            write_overwrite(standings, path, BY_SEASON)
         else:
-            _refresh(spark, source_dir, file_date, "driver", upto=file_date, table=table)
+            overwrite_partitions(standings, path, BY_SEASON)
+        previous = file_date
     return read_table(spark, path, R.DRIVER_STANDINGS_DDL, BY_SEASON)
 
 
-def _refresh_into_new(spark: SparkSession, source_dir: str, file_date: str, path: str) -> None:
-    silver = silver_frames(feeds(spark, source_dir, file_date))
-    all_rr = race_results_frame(silver)
-    touched = R.touched_seasons(race_results_frame(silver, file_date=file_date))
-    standings = R.driver_standings(all_rr.join(touched, "race_year", "left_semi"))
-    write_overwrite(standings, path, BY_SEASON)
+def _changed_ids(feed: DataFrame, id_column: str, file_date: str, previous: str | None) -> DataFrame:
+    """Ids whose row in batch ``file_date`` is new or differs from batch ``previous``."""
+    current = feed.where(F.col("file_date") == F.lit(file_date)).drop("file_date")
+    if previous is not None:
+        current = current.subtract(feed.where(F.col("file_date") == F.lit(previous)).drop("file_date"))
+    return current.select(F.col(id_column).alias("id")).where(F.col("id").isNotNull()).distinct()
+
+
+def affected_seasons(frames: dict[str, DataFrame], silver: dict[str, DataFrame], file_date: str,
+                     previous: str | None) -> DataFrame:
+    """Seasons whose standings may change when batch ``file_date`` lands."""
+    races = silver["races"].select("race_id", "race_year", "circuit_id")
+    facts = silver["results"].select("race_id", "driver_id", "constructor_id", "file_date").join(
+        races, "race_id", "inner")
+    hits = [facts.where(F.col("file_date") == F.lit(file_date))]
+    for column, feed, id_column in (("driver_id", "drivers", "driverId"),
+                                    ("constructor_id", "constructors", "constructorId"),
+                                    ("race_id", "races", "raceId"),
+                                    ("circuit_id", "circuits", "circuitId")):
+        ids = _changed_ids(frames[feed], id_column, file_date, previous)
+        hits.append(facts.join(ids, facts[column] == ids["id"], "left_semi"))
+    seasons = hits[0].select("race_year")
+    for h in hits[1:]:
+        seasons = seasons.unionByName(h.select("race_year"))
+    if previous is not None:
+        # A race moved to another season also changes the season it left.
+        moved = _changed_ids(frames["races"], "raceId", file_date, previous)
+        before = R.latest_races(frames["races"].where(F.col("file_date") <= F.lit(previous)))
+        seasons = seasons.unionByName(
+            before.join(moved, before["race_id"] == moved["id"], "left_semi").select("race_year"))
+    return seasons.where(F.col("race_year").isNotNull()).distinct()
 
 
 def season_driver_standings_of(spark: SparkSession, source_dir: str, season: int) -> DataFrame:
@@ -360,10 +396,10 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     return check_references(feeds(spark, source_dir), R.RELATIONSHIPS)
 
 
-def racing_feed_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def feed_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     frames = feeds(spark, source_dir)
     frames["trips"] = raw_table(spark, source_dir, "trips")
-    return feed_row_counts(frames)
+    return count_feed_rows(frames)
 
 
 def discover_batches(spark: SparkSession, source_dir: str) -> DataFrame:

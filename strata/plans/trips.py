@@ -18,6 +18,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from strata.functions.columns import (
     SECONDS_PER_DAY,
@@ -271,7 +272,7 @@ def trip_expectations(trips: DataFrame, month_start: str = EXPORT_MONTH_START,
     return counts.selectExpr(stack, "total").select("expectation", F.col("failed").cast("bigint"), "total")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc(names: pd.Series) -> pd.Series:
     """Unicode NFC normal form of each text (NULL stays NULL)."""
     return names.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
