@@ -212,33 +212,39 @@ def incremental_standings_refresh(spark: SparkSession, source_dir: str) -> DataF
     return read_table(spark, path, R.DRIVER_STANDINGS_DDL, BY_SEASON)
 
 
-def _changed_ids(feed: DataFrame, id_column: str, file_date: str, previous: str | None) -> DataFrame:
-    """Ids whose row in batch ``file_date`` is new or differs from batch ``previous``."""
-    current = feed.where(F.col("file_date") == F.lit(file_date)).drop("file_date")
+def changed_ids(feed: DataFrame, id_column: str, batches: str | list[str], previous: str | None) -> DataFrame:
+    """Ids with a row in ``batches`` that is new or differs from their row in batch ``previous``."""
+    dates = [batches] if isinstance(batches, str) else list(batches)
+    current = feed.where(F.col("file_date").isin(dates)).drop("file_date")
     if previous is not None:
         current = current.subtract(feed.where(F.col("file_date") == F.lit(previous)).drop("file_date"))
     return current.select(F.col(id_column).alias("id")).where(F.col("id").isNotNull()).distinct()
 
 
-def affected_seasons(frames: dict[str, DataFrame], silver: dict[str, DataFrame], file_date: str,
-                     previous: str | None) -> DataFrame:
-    """Seasons whose standings may change when batch ``file_date`` lands."""
+def affected_seasons(frames: dict[str, DataFrame], silver: dict[str, DataFrame],
+                     batches: str | list[str], previous: str | None) -> DataFrame:
+    """Seasons whose standings may change when ``batches`` land after batch ``previous``.
+
+    Those of the batches' own results, and those whose results join to a
+    driver, team, race or circuit row that is new or changed in them; a race
+    that moved season also changes the season it left.
+    """
+    dates = [batches] if isinstance(batches, str) else list(batches)
     races = silver["races"].select("race_id", "race_year", "circuit_id")
     facts = silver["results"].select("race_id", "driver_id", "constructor_id", "file_date").join(
         races, "race_id", "inner")
-    hits = [facts.where(F.col("file_date") == F.lit(file_date))]
+    hits = [facts.where(F.col("file_date").isin(dates))]
     for column, feed, id_column in (("driver_id", "drivers", "driverId"),
                                     ("constructor_id", "constructors", "constructorId"),
                                     ("race_id", "races", "raceId"),
                                     ("circuit_id", "circuits", "circuitId")):
-        ids = _changed_ids(frames[feed], id_column, file_date, previous)
+        ids = changed_ids(frames[feed], id_column, dates, previous)
         hits.append(facts.join(ids, facts[column] == ids["id"], "left_semi"))
     seasons = hits[0].select("race_year")
     for h in hits[1:]:
         seasons = seasons.unionByName(h.select("race_year"))
     if previous is not None:
-        # A race moved to another season also changes the season it left.
-        moved = _changed_ids(frames["races"], "raceId", file_date, previous)
+        moved = changed_ids(frames["races"], "raceId", dates, previous)
         before = R.latest_races(frames["races"].where(F.col("file_date") <= F.lit(previous)))
         seasons = seasons.unionByName(
             before.join(moved, before["race_id"] == moved["id"], "left_semi").select("race_year"))

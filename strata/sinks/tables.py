@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import session_conf
 from strata.sources.feeds import path_exists
 
 
@@ -101,16 +100,16 @@ def write_overwrite(df: DataFrame, path: str, layout: Layout = UNPARTITIONED) ->
 def overwrite_partitions(df: DataFrame, path: str, layout: Layout) -> None:
     """Replace only the partitions present in ``df``; others survive.
 
-    The first write creates the table. Uses the writer option for a path
-    write, so the session setting is untouched; the session setting is also
-    pinned while writing, then restored.
+    The first write creates the table. The dynamic mode is set as a writer
+    option of this one path write, which keeps untouched partitions and
+    leaves the session's own ``partitionOverwriteMode`` as it was, so
+    concurrent writes in other threads are unaffected.
     """
     if layout.partition_column is None:
         raise ValueError("overwrite_partitions needs a partitioned layout")
     prepared = layout.prepare(df)
-    with session_conf(df.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        (_writer(prepared, layout).mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").save(path))
+    (_writer(prepared, layout).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").save(path))
 
 
 def read_table(spark: SparkSession, path: str, ddl: str, layout: Layout = UNPARTITIONED) -> DataFrame:
@@ -146,31 +145,51 @@ def upsert_by_key(spark: SparkSession, incoming: DataFrame, path: str, ddl: str,
                   layout: Layout, staging_path: str) -> None:
     """Merge ``incoming`` into the table: replace rows with matching keys, insert the rest.
 
-    Only partitions that ``incoming`` touches are rewritten; each gets its
-    surviving old rows plus the new ones. The merged partitions are written
-    to ``staging_path`` first and copied into the table from there, so a
-    failure midway leaves a table that a rerun merges again to the same end.
-    Keys compare NULL-safe.
+    Only partitions that the merge changes are rewritten: those of the new
+    rows and those holding an old row with a matching key (a row that moves
+    to another partition leaves its old one). Each gets its surviving old
+    rows plus the new ones; an unpartitioned table is rewritten whole. The
+    merged partitions are written to ``staging_path`` first and copied into
+    the table from there, so a failure midway leaves tables that a rerun
+    merges again to the same end. Keys compare NULL-safe.
     """
     names = [f.name for f in spark.createDataFrame([], ddl).schema.fields]
     incoming = incoming.select(*names)
+    part = layout.partition_column
     if not table_exists(spark, path):
         write_overwrite(incoming, staging_path, layout)
-        overwrite_partitions(read_table(spark, staging_path, ddl, layout), path, layout)
+        write_overwrite(read_table(spark, staging_path, ddl, layout), path, layout)
         return
-    part = layout.partition_column
-    existing = spark.read.schema(f"{ddl}, {part} INT" if layout.bucket_of else ddl).parquet(path)
-    if layout.bucket_of:
-        incoming_p = incoming.withColumn(part, layout.bucket_expr())
-    else:
-        incoming_p = incoming
-    touched = incoming_p.select(part).distinct()
+    stored_ddl = f"{ddl}, {part} INT" if layout.bucket_of else ddl
+    existing = spark.read.schema(stored_ddl).parquet(path)
+    incoming_keys = incoming.select(*[F.col(k).alias(f"__{k}") for k in keys]).distinct()
+    match = [existing[k].eqNullSafe(incoming_keys[f"__{k}"]) for k in keys]
+    if part is None:
+        survivors = existing.join(incoming_keys, on=match, how="left_anti")
+        merged = survivors.select(*names).unionByName(incoming)
+        write_overwrite(merged, staging_path, layout)
+        write_overwrite(read_table(spark, staging_path, ddl, layout), path, layout)
+        return
+    incoming_p = incoming.withColumn(part, layout.bucket_expr()) if layout.bucket_of else incoming
+    moved_from = existing.join(incoming_keys, on=match, how="left_semi").select(part)
+    touched = incoming_p.select(part).unionByName(moved_from).distinct()
     in_touched = existing.join(touched, on=part, how="left_semi")
-    match = [in_touched[k].eqNullSafe(incoming_p[k]) for k in keys]
-    survivors = in_touched.join(incoming_p.select(*keys), on=match, how="left_anti")
+    match_t = [in_touched[k].eqNullSafe(incoming_keys[f"__{k}"]) for k in keys]
+    survivors = in_touched.join(incoming_keys, on=match_t, how="left_anti")
     merged = survivors.select(*names).unionByName(incoming)
     write_overwrite(merged, staging_path, layout)
-    overwrite_partitions(read_table(spark, staging_path, ddl, layout), path, layout)
+    staged = read_table(spark, staging_path, ddl, layout)
+    emptied = touched.join(spark.read.schema(stored_ddl).parquet(staging_path).select(part).distinct(),
+                           part, "left_anti")
+    if emptied.isEmpty():
+        overwrite_partitions(staged, path, layout)
+        return
+    # A row moved out of a partition and left it empty: dynamic overwrite
+    # cannot clear a partition it writes no rows to, so rewrite the table.
+    survivors_all = existing.join(incoming_keys, on=match, how="left_anti").select(*names)
+    full_stage = staging_path.rstrip("/") + "_full"
+    write_overwrite(survivors_all.unionByName(incoming), full_stage, layout)
+    write_overwrite(read_table(spark, full_stage, ddl, layout), path, layout)
 
 
 def write_parquet(df: DataFrame, path: str, layout: Layout = UNPARTITIONED) -> None:
