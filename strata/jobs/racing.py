@@ -16,7 +16,7 @@ from strata.operators.quality import check_expectations, check_references
 from strata.operators.quality import feed_row_counts as count_feed_rows
 from strata.operators.relational import filter_in_values
 from strata.plans import racing as R
-from strata.session import TableStore, store_for
+from strata.session import TableStore, checkpoint_dir, store_for
 from strata.sinks.tables import (
     Layout,
     overwrite_partitions,
@@ -449,3 +449,8 @@ def layer_databases(spark: SparkSession, source_dir: str) -> DataFrame:
     store = store_for(spark, source_dir)
     return create_layer_databases(spark, {layer: store.layer_path(layer)
                                           for layer in ("bronze", "silver", "gold")})
+
+
+def teammate_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint_dir(spark, store_for(spark, source_dir))
+    return R.teammate_components(*_rr(spark, source_dir, "results"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.lineage import RunContext
 from strata.plans import trips as T
-from strata.session import store_for
+from strata.session import checkpoint_dir, store_for
 from strata.sinks.tables import read_table, write_overwrite
 from strata.sources.archive import raw_table, table_path
 
@@ -107,6 +107,7 @@ def load_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _analytic(fn):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        checkpoint_dir(spark, store_for(spark, source_dir))
         return fn(trips_frame(spark, source_dir))
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
@@ -127,3 +128,5 @@ late_trip_rows = _analytic(T.late_trip_rows)
 trip_expectations = _analytic(T.trip_expectations)
 trips_deduplicated = _analytic(T.trips_deduplicated)
 station_name_conflicts = _analytic(T.station_name_conflicts)
+station_route_components = _analytic(T.station_route_components)
+station_pagerank = _analytic(T.station_pagerank)

@@ -22,6 +22,7 @@ from strata.functions.columns import (
     lap_time_ms,
 )
 from strata.functions.lineage import stamp_load_time
+from strata.operators.graph import component_sizes, connected_components
 from strata.operators.relational import (
     join_star,
     latest_per_key,
@@ -421,6 +422,22 @@ def batch_seasons(results: DataFrame, races: DataFrame, file_date: str) -> DataF
     return years.select(F.col("year").alias("race_year")).where(F.col("race_year").isNotNull()).distinct()
 
 
+def teammate_components(results: DataFrame) -> DataFrame:
+    """Drivers linked, transitively, by ever sharing a team in a race.
+
+    Within each (race, team) every driver is linked to the group's smallest
+    driver id: a star with the same connectivity as all teammate pairs, but
+    with one edge per driver instead of one per pair.
+    """
+    silver = rename_results(dedupe_results(results)).where(F.col("driver_id").isNotNull())
+    grouped = silver.where(F.col("constructor_id").isNotNull())
+    hub = F.min("driver_id").over(Window.partitionBy("race_id", "constructor_id"))
+    edges = grouped.select(F.col("driver_id").alias("src"), hub.alias("dst"))
+    nodes = silver.select(F.col("driver_id").alias("node")).distinct()
+    labels = component_sizes(connected_components(nodes, edges))
+    return labels.select(F.col("node").alias("driver_id"), F.col("component").alias("component_id"), "size")
+
+
 # --- lap, pit stop and qualifying analytics -----------------------------------
 
 def distinct_laps(lap_times: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from strata.functions.columns import (
     utc_hour_start,
 )
 from strata.functions.lineage import RunContext, stamp_run_metadata
+from strata.operators.graph import component_sizes, connected_components, pagerank
 from strata.operators.relational import rank_by_score
 from strata.sinks.tables import check_schema
 from strata.sources.schemas import TRIPS_DDL
@@ -297,3 +298,33 @@ def station_name_conflicts(trips: DataFrame) -> DataFrame:
         F.sum("occ").cast("bigint").alias("occurrences"),
     )
     return per.where(F.col("names") >= 2)
+
+
+# --- ride network ------------------------------------------------------------
+
+def station_nodes(trips: DataFrame) -> DataFrame:
+    """Every non-NULL start or end station id."""
+    return (trips.select(F.col("start_station_id").alias("node"))
+            .unionByName(trips.select(F.col("end_station_id").alias("node")))
+            .where(F.col("node").isNotNull()).distinct())
+
+
+def station_route_components(trips: DataFrame) -> DataFrame:
+    """Stations grouped into networks linked by rides; the component id is its smallest id."""
+    edges = (trips.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
+             .select(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"))
+             .distinct())
+    labels = connected_components(station_nodes(trips), edges)
+    return component_sizes(labels).select(
+        F.col("node").alias("station_id"), F.col("component").alias("component_id"), "size")
+
+
+def station_pagerank(trips: DataFrame) -> DataFrame:
+    """PageRank of stations over the directed graph of rides between different stations."""
+    rides = distinct_rides(trips)
+    edges = (rides.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
+                         & (F.col("start_station_id") != F.col("end_station_id")))
+             .groupBy(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"))
+             .agg(F.count(F.lit(1)).cast("double").alias("weight")))
+    ranks = pagerank(station_nodes(trips), edges)
+    return ranks.select(F.col("node").alias("station_id"), "rank")
