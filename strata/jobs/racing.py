@@ -454,3 +454,12 @@ def layer_databases(spark: SparkSession, source_dir: str) -> DataFrame:
 def teammate_components(spark: SparkSession, source_dir: str) -> DataFrame:
     checkpoint_dir(spark, store_for(spark, source_dir))
     return R.teammate_components(*_rr(spark, source_dir, "results"))
+
+
+def podium_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.podium_classifier(*_rr(spark, source_dir, "results", "qualifying", "races"))
+
+
+def driver_elo_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint_dir(spark, store_for(spark, source_dir))
+    return R.driver_elo_ratings(*_rr(spark, source_dir, "results", "races"))

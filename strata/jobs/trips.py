@@ -130,3 +130,4 @@ trips_deduplicated = _analytic(T.trips_deduplicated)
 station_name_conflicts = _analytic(T.station_name_conflicts)
 station_route_components = _analytic(T.station_route_components)
 station_pagerank = _analytic(T.station_pagerank)
+rider_type_classifier = _analytic(T.rider_type_classifier)

@@ -14,27 +14,10 @@ plan without bound nor recomputes from the start after an executor loss.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_dir
-
-
-class _Rounds:
-    """Numbered Parquet folders for one run's intermediate results."""
-
-    def __init__(self, spark, name: str):
-        self.spark = spark
-        self.base = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-        self.n = 0
-
-    def materialise(self, df: DataFrame) -> DataFrame:
-        self.n += 1
-        path = f"{self.base}/round={self.n}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+from strata.operators.iteration import Rounds
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -47,7 +30,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     Returns ``(node, component)``.
     """
     spark = nodes.sparkSession
-    rounds = _Rounds(spark, "components")
+    rounds = Rounds(spark, "components")
     vertices = nodes.select("node").distinct()
     und = edges.where(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
@@ -95,7 +78,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     Returns ``(node, rank)``.
     """
     spark = nodes.sparkSession
-    rounds = _Rounds(spark, "pagerank")
+    rounds = Rounds(spark, "pagerank")
     vertices = nodes.select("node").distinct()
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     links = rounds.materialise(

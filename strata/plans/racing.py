@@ -22,6 +22,7 @@ from strata.functions.columns import (
     lap_time_ms,
 )
 from strata.functions.lineage import stamp_load_time
+from strata.operators.learning import cross_fitted_probability
 from strata.operators.graph import component_sizes, connected_components
 from strata.operators.relational import (
     join_star,
@@ -438,6 +439,50 @@ def teammate_components(results: DataFrame) -> DataFrame:
     return labels.select(F.col("node").alias("driver_id"), F.col("component").alias("component_id"), "size")
 
 
+def podium_classifier(results: DataFrame, qualifying: DataFrame, races: DataFrame,
+                      folds: int = 3) -> DataFrame:
+    """Podium probability for every conformed result, from a model not trained on its race.
+
+    Features are known before the start: grid slot (a pit-lane start
+    counts as the back), qualifying position, the driver's podium rate in
+    earlier races and the team's podiums in earlier races of the season. Folds are drawn
+    by race, so a race's rows are all scored by one model that never saw it.
+    """
+    rr = results_with_races(results, races)
+    quali = (qualifying.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"))
+             .agg(F.min("position").alias("quali_position")))
+    podium = F.col("position").between(1, 3).cast("int")
+    before = Window.unboundedPreceding, -1
+    by_driver = Window.partitionBy("driver_id").orderBy("race_date", "race_id").rowsBetween(*before)
+    by_team_season = (Window.partitionBy("constructor_id", "race_year").orderBy("race_date", "race_id")
+                      .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    feats = (rr.join(quali, ["race_id", "driver_id"], "left")
+             .withColumn("podium", F.coalesce(podium, F.lit(0)))
+             .select(
+                 "race_id", "driver_id", "race_year", "constructor_id",
+                 F.when(F.col("grid") > 0, F.col("grid")).otherwise(F.lit(40)).alias("slot"),
+                 F.coalesce(F.col("quali_position"), F.lit(40)).alias("quali_slot"),
+                 F.col("podium").alias("label"),
+                 F.coalesce(F.sum("podium").over(by_driver), F.lit(0)).alias("driver_podiums_before"),
+                 F.count(F.lit(1)).over(by_driver).alias("driver_starts_before"),
+                 F.col("podium").alias("_p"), "race_date"))
+    team_to_date = (feats.groupBy("constructor_id", "race_year", "race_date", "race_id")
+                    .agg(F.sum("_p").alias("team_podiums_in_race")))
+    team_before = team_to_date.select(
+        "constructor_id", "race_year", "race_id",
+        (F.sum("team_podiums_in_race").over(by_team_season) - F.col("team_podiums_in_race"))
+        .alias("team_podiums_before"))
+    feats = (feats.join(team_before, ["constructor_id", "race_year", "race_id"], "left")
+             .withColumn("log_slot", F.log(F.col("slot")))
+             .withColumn("driver_podium_rate",
+                         F.col("driver_podiums_before") / (F.col("driver_starts_before") + 1)))
+    scored = cross_fitted_probability(
+        feats, "label",
+        numeric=["slot", "log_slot", "quali_slot", "driver_podium_rate", "team_podiums_before"],
+        categorical=[], group_key="race_id", keep=["race_id", "driver_id"], folds=folds, reg=0.1)
+    return scored.select("race_id", "driver_id", "label", F.col("probability").alias("p_podium"))
+
+
 # --- lap, pit stop and qualifying analytics -----------------------------------
 
 def distinct_laps(lap_times: DataFrame) -> DataFrame:
@@ -596,3 +641,15 @@ RELATIONSHIPS = [
     ("pit_stops", "raceId", "races", "raceId"),
     ("pit_stops", "driverId", "drivers", "driverId"),
 ]
+
+
+def driver_elo_ratings(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Elo rating per driver from head-to-head finishing order, race by race in date order."""
+    from strata.operators.ratings import elo_ratings
+
+    classified = results_with_races(results, races).where(F.col("position").isNotNull())
+    entries = classified.select(F.col("race_id").alias("event_id"), F.col("race_date").alias("event_order"),
+                                F.col("driver_id").alias("player_id"), F.col("position").alias("place"))
+    rated = elo_ratings(entries)
+    return rated.select(F.col("player_id").alias("driver_id"), "rating",
+                        F.col("events_rated").alias("races_rated"))

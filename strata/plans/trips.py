@@ -30,6 +30,7 @@ from strata.functions.columns import (
     utc_hour_start,
 )
 from strata.functions.lineage import RunContext, stamp_run_metadata
+from strata.operators.learning import cross_fitted_probability
 from strata.operators.graph import component_sizes, connected_components, pagerank
 from strata.operators.relational import rank_by_score
 from strata.sinks.tables import check_schema
@@ -328,3 +329,34 @@ def station_pagerank(trips: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).cast("double").alias("weight")))
     ranks = pagerank(station_nodes(trips), edges)
     return ranks.select(F.col("node").alias("station_id"), "rank")
+
+
+# --- rider type model --------------------------------------------------------
+
+def rider_type_classifier(trips: DataFrame, folds: int = 3) -> DataFrame:
+    """Membership probability for every ride, from a model not trained on that ride.
+
+    Features describe the ride only: start hour and weekday, duration, bike
+    type, whether it returned to its start, straight-line distance and the
+    start and end coordinates. Never the ride id or the label.
+    """
+    rides = distinct_rides(trips).where(F.col("ride_id").isNotNull())
+    secs = duration_seconds("started_at", "ended_at")
+    feats = rides.select(
+        "ride_id",
+        (F.col("member_casual") == "member").cast("int").alias("label"),
+        F.hour(F.col("started_at")).alias("hour"),
+        F.dayofweek(utc_date("started_at")).alias("weekday"),
+        F.log1p(F.greatest(secs, F.lit(0))).alias("log_duration"),
+        (secs < 0).cast("int").alias("negative"),
+        F.col("ended_at").isNull().cast("int").alias("lost"),
+        (F.col("start_station_id") == F.col("end_station_id")).cast("int").alias("round_trip"),
+        haversine_km("start_lat", "start_lng", "end_lat", "end_lng").alias("km"),
+        "rideable_type",
+    )
+    scored = cross_fitted_probability(
+        feats, "label",
+        numeric=["log_duration", "negative", "lost", "round_trip", "km"],
+        categorical=["hour", "weekday", "rideable_type"], group_key="ride_id", keep=["ride_id"],
+        folds=folds)
+    return scored.select("ride_id", "label", F.col("probability").alias("p_member"))
