@@ -61,7 +61,7 @@ def component_sizes(labels: DataFrame) -> DataFrame:
     return labels.join(sizes, "component")
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-13,
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
              max_steps: int = 2000, steps_per_round: int = 10) -> DataFrame:
     """PageRank over weighted directed edges, with dangling mass spread evenly.
 
