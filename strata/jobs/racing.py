@@ -63,9 +63,21 @@ def silver_frames(feed_frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: R.SILVER_BUILDERS[name](df) for name, df in feed_frames.items()}
 
 
-def race_results_frame(silver: dict[str, DataFrame], file_date: str | None = None) -> DataFrame:
+def race_results_frame(silver: dict[str, DataFrame], file_date: str | None = None,
+                       raw_results: DataFrame | None = None) -> DataFrame:
+    """Race results over silver tables; with ``file_date``, only that batch's results.
+
+    Given the raw results too, the batch's (race, driver) pairs are found
+    first with the batch filter pushed into the scan, and only rows of those
+    pairs go through the dedupe, instead of deduplicating the whole table to
+    keep a small batch.
+    """
     results = silver["results"]
     if file_date is not None:
+        if raw_results is not None:
+            batch_pairs = (raw_results.where(F.col("file_date") == F.lit(file_date))
+                           .select("raceId", "driverId").distinct())
+            results = R.results_silver(raw_results.join(batch_pairs, ["raceId", "driverId"], "left_semi"))
         results = results.where(F.col("file_date") == F.lit(file_date))
     return R.race_results(results, silver["races"], silver["circuits"], silver["drivers"],
                           silver["constructors"], keep_file_date=file_date is not None)
@@ -138,7 +150,8 @@ def race_results_for_batch_of(spark: SparkSession, source_dir: str, file_date: s
     a batch rewrites only the folders of the races it carries.
     """
     store = store_for(spark, source_dir)
-    rr = race_results_frame(silver_frames(feeds(spark, source_dir)), file_date=file_date)
+    frames = feeds(spark, source_dir)
+    rr = race_results_frame(silver_frames(frames), file_date=file_date, raw_results=frames["results"])
     path = store.path("gold", "race_results_by_batch")
     upsert_by_key(spark, rr, path, R.RACE_RESULTS_BATCH_DDL, ["race_id", "driver_name"],
                   BY_RACE, store.scratch("race_results_by_batch_staging"))
@@ -153,10 +166,16 @@ def race_results_for_batch(spark: SparkSession, source_dir: str) -> DataFrame:
 def _refresh(spark: SparkSession, source_dir: str, file_date: str, entity: str,
              upto: str | None = None, table: str | None = None) -> DataFrame:
     store = store_for(spark, source_dir)
-    silver = silver_frames(feeds(spark, source_dir, upto))
-    all_rr = race_results_frame(silver)
-    touched = R.touched_seasons(race_results_frame(silver, file_date=file_date))
-    scoped = all_rr.join(touched, "race_year", "left_semi")
+    frames = feeds(spark, source_dir, upto)
+    silver = silver_frames(frames)
+    touched = R.touched_seasons(race_results_frame(silver, file_date=file_date,
+                                                   raw_results=frames["results"]))
+    # Only results of races in the touched seasons are deduplicated and joined.
+    season_races = (R.latest_races(frames["races"]).join(touched, "race_year", "left_semi")
+                    .select(F.col("race_id").alias("raceId")))
+    scoped_silver = dict(silver, results=R.results_silver(
+        frames["results"].join(season_races, "raceId", "left_semi")))
+    scoped = race_results_frame(scoped_silver).join(touched, "race_year", "left_semi")
     if entity == "driver":
         standings, ddl = R.driver_standings(scoped), R.DRIVER_STANDINGS_DDL
     else:

@@ -141,7 +141,7 @@ def test_approx_distinct_routes_within_five_percent(spark, data_root):
     t = pd.read_parquet(os.path.join(source, "trips.parquet"))
     t = t[t.start_station_id.notna() & t.end_station_id.notna()]
     t = t.assign(day=t.started_at.dt.tz_convert("UTC").dt.date)
-    exact = t.groupby("day").apply(lambda g: len(set(zip(g.start_station_id, g.end_station_id))))
+    exact = t.drop_duplicates(["day", "start_station_id", "end_station_id"]).groupby("day").size()
     got = {r.day: r.routes for r in trips.approx_distinct_routes(spark, source).collect()}
     assert set(got) == set(exact.index)
     for day, n in exact.items():
