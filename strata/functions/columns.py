@@ -61,6 +61,11 @@ def utc_date(ts: str | Column) -> Column:
     )
 
 
+def timestamp_to_date(ts: str | Column) -> Column:
+    """Calendar day of a timestamp in the session time zone (``utc_date`` pins UTC)."""
+    return F.to_date(_col(ts))
+
+
 def utc_hour_start(ts: str | Column) -> Column:
     """The timestamp truncated to the start of its UTC hour."""
     secs = F.floor(whole_seconds(ts) / F.lit(SECONDS_PER_HOUR)) * F.lit(SECONDS_PER_HOUR)

@@ -22,6 +22,7 @@ from strata.sinks.tables import (
     overwrite_partitions,
     read_parquet,
     read_table,
+    sql_over_table,
     upsert_by_key,
     write_overwrite,
     write_parquet,
@@ -272,10 +273,7 @@ def affected_seasons(frames: dict[str, DataFrame], silver: dict[str, DataFrame],
 
 def season_driver_standings_of(spark: SparkSession, source_dir: str, season: int) -> DataFrame:
     """Read one season of the published driver standings, the season bound as a parameter."""
-    published = driver_standings(spark, source_dir)
-    published.createOrReplaceTempView("gold_driver_standings")
-    return spark.sql("SELECT * FROM gold_driver_standings WHERE race_year = :season",
-                     args={"season": int(season)})
+    return sql_over_table(driver_standings(spark, source_dir), "gold_driver_standings", season)
 
 
 def season_driver_standings(spark: SparkSession, source_dir: str) -> DataFrame:

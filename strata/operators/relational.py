@@ -92,6 +92,16 @@ def group_stats(df: DataFrame, keys: Sequence[str], measure: str, id_column: str
     )
 
 
+def group_sum(df: DataFrame, keys: Sequence[str], measure: str, alias: str | None = None) -> DataFrame:
+    """Sum of a measure as a double per key; NULL when every value is NULL."""
+    return df.groupBy(*keys).agg(F.sum(F.col(measure).cast("double")).alias(alias or f"sum_{measure}"))
+
+
+def group_count_if(df: DataFrame, keys: Sequence[str], condition: Column, alias: str = "count") -> DataFrame:
+    """Rows meeting a condition per key; 0 when none do (NULL counts as not met)."""
+    return df.groupBy(*keys).agg(F.count(F.when(condition, F.lit(1))).alias(alias))
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str | Sequence[Column]) -> DataFrame:
     """One row per key: the row that sorts first by ``order_by`` (descending by default).
 

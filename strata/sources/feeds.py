@@ -131,3 +131,21 @@ def read_trip_export(spark: SparkSession, path: str, fmt: str = "csv") -> DataFr
 def with_source_file(df: DataFrame) -> DataFrame:
     """Add ``source_file``, the path of the file each row was read from."""
     return df.withColumn("source_file", F.col("_metadata.file_path"))
+
+
+def scan_json_nested(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """JSON lines whose nested objects are kept as structs, as the schema declares them."""
+    return scan_json_lines(spark, path, schema)
+
+
+def scan_json_multiline_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A folder of whole-file JSON documents read as one table."""
+    return scan_json_multiline(spark, path, schema)
+
+
+def scan_table(spark: SparkSession, name_or_path: str, schema: StructType | str | None = None) -> DataFrame:
+    """A catalog table by name, or a Parquet table by path (with its declared schema if given)."""
+    if "/" in name_or_path or ":" in name_or_path:
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(name_or_path)
+    return spark.table(name_or_path)

@@ -105,3 +105,10 @@ def laps_led(lap_times: DataFrame) -> DataFrame:
     leading = lap_times.where(F.col("position") == 1).dropDuplicates(["raceId", "driverId", "lap"])
     return leading.groupBy("raceId", "driverId").agg(
         F.count(F.lit(1)).alias("laps_led"), F.max("lap").alias("last_lap_led"))
+
+
+def stream_landing_files(spark: SparkSession, landing_root: str, feed: str, target: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None) -> None:
+    """Append the feed's files not loaded before, from every batch folder, to ``target``."""
+    append_stream(landing_file_stream(spark, landing_root, feed, max_files_per_trigger), target, checkpoint,
+                  name=f"{feed}_landing")
