@@ -60,6 +60,7 @@ def test_upsert_bucketed_layout(spark, scratch_dir):
 
 def test_csv_scan_keeps_text_and_pads(spark, scratch_dir):
     path = os.path.join(scratch_dir, "circuits.csv")
+    # Made-up rows for the test: a missing-value marker, a short row and a long row.
     with open(path, "w", encoding="utf-8") as f:
         f.write("id,alt,name\n1,\\N,\\N\n2,5\n3,7, padded ,extra\n")
     got = _rows(scan_csv_header(spark, path, "id int, alt int, name string").fillna("<null>"))
@@ -68,6 +69,7 @@ def test_csv_scan_keeps_text_and_pads(spark, scratch_dir):
 
 def test_json_scan_permissive(spark, scratch_dir):
     path = os.path.join(scratch_dir, "c.json")
+    # Made-up lines for the test, including a deliberately broken one.
     with open(path, "w", encoding="utf-8") as f:
         f.write('{"constructorId": 1, "name": "Red"}\n{"constructorId": "7", "name": "Q"}\n'
                 '{"ConstructorId": 3, "name": "W"}\n{broken\n')
