@@ -145,7 +145,7 @@ def constructor_standings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def race_results_for_batch_of(spark: SparkSession, source_dir: str, file_date: str) -> DataFrame:
-    """Race results of one batch's results, replacing only that batch's races in gold.
+    """Race results of one batch's results, replacing that batch's races in gold.
 
     The gold table for incremental publishing is laid out by race bucket so
     a batch rewrites only the folders of the races it carries.
@@ -154,7 +154,8 @@ def race_results_for_batch_of(spark: SparkSession, source_dir: str, file_date: s
     frames = feeds(spark, source_dir)
     rr = race_results_frame(silver_frames(frames), file_date=file_date, raw_results=frames["results"])
     path = store.path("gold", "race_results_by_batch")
-    upsert_by_key(spark, rr, path, R.RACE_RESULTS_BATCH_DDL, ["race_id", "driver_name"],
+    # Keyed by race alone: every row of a race the batch carries is replaced.
+    upsert_by_key(spark, rr, path, R.RACE_RESULTS_BATCH_DDL, ["race_id"],
                   BY_RACE, store.scratch("race_results_by_batch_staging"))
     return rr
 
