@@ -172,12 +172,7 @@ def _refresh(spark: SparkSession, source_dir: str, file_date: str, entity: str,
     silver = silver_frames(frames)
     touched = R.touched_seasons(race_results_frame(silver, file_date=file_date,
                                                    raw_results=frames["results"]))
-    # Only results of races in the touched seasons are deduplicated and joined.
-    season_races = (R.latest_races(frames["races"]).join(touched, "race_year", "left_semi")
-                    .select(F.col("race_id").alias("raceId")))
-    scoped_silver = dict(silver, results=R.results_silver(
-        frames["results"].join(season_races, "raceId", "left_semi")))
-    scoped = race_results_frame(scoped_silver).join(touched, "race_year", "left_semi")
+    scoped = _season_race_results(frames, silver, touched)
     if entity == "driver":
         standings, ddl = R.driver_standings(scoped), R.DRIVER_STANDINGS_DDL
     else:
@@ -187,6 +182,16 @@ def _refresh(spark: SparkSession, source_dir: str, file_date: str, entity: str,
     return read_table(spark, path, ddl, BY_SEASON).join(touched, "race_year", "left_semi")
 
 
+def _season_race_results(frames: dict[str, DataFrame], silver: dict[str, DataFrame],
+                         seasons: DataFrame) -> DataFrame:
+    """Race results of the given seasons; only those seasons' results are deduplicated and joined."""
+    season_races = (R.latest_races(frames["races"]).join(seasons, "race_year", "left_semi")
+                    .select(F.col("race_id").alias("raceId")))
+    scoped = dict(silver, results=R.results_silver(
+        frames["results"].join(season_races, "raceId", "left_semi")))
+    return race_results_frame(scoped).join(seasons, "race_year", "left_semi")
+
+
 def refresh_driver_standings_of(spark: SparkSession, source_dir: str, file_date: str) -> DataFrame:
     """Recompute driver standings for the seasons one batch touched and replace just those."""
     return _refresh(spark, source_dir, file_date, "driver")
@@ -224,7 +229,7 @@ def incremental_standings_refresh(spark: SparkSession, source_dir: str) -> DataF
         frames = feeds(spark, source_dir, file_date)
         silver = silver_frames(frames)
         seasons = affected_seasons(frames, silver, file_date, previous)
-        standings = R.driver_standings(race_results_frame(silver).join(seasons, "race_year", "left_semi"))
+        standings = R.driver_standings(_season_race_results(frames, silver, seasons))
         if previous is None:
             write_overwrite(standings, path, BY_SEASON)
         else:
