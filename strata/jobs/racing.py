@@ -33,8 +33,6 @@ from strata.sources.schemas import RACING_FEED_NAMES
 
 BY_SEASON = Layout(column="race_year")
 BY_RACE = Layout(bucket_of="race_id", buckets=64)
-BY_RAW_RACE = Layout(bucket_of="raceId", buckets=64)
-BY_YEAR = Layout(column="year")
 
 # How each silver table is laid out in folders.
 SILVER_LAYOUTS = {
