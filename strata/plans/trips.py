@@ -236,7 +236,8 @@ def approx_distinct_routes(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
 def late_trip_rows(trips: DataFrame, month_start: str = EXPORT_MONTH_START) -> DataFrame:
     """Rows starting before the export month, with whole days early (rounded down)."""
     start_micros = F.lit(_utc_micros(month_start))
-    early = trips.where(F.unix_micros("started_at") < start_micros)
+    # A plain comparison with a timestamp literal, so the filter reaches the Parquet scan.
+    early = trips.where(F.col("started_at") < F.lit(pd.Timestamp(month_start, tz="UTC").to_pydatetime()))
     days = F.floor((start_micros - F.unix_micros("started_at")) / F.lit(SECONDS_PER_DAY * 1_000_000))
     return early.select("ride_id", "started_at", "start_station_name", days.cast("int").alias("days_early"))
 
