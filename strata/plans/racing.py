@@ -649,7 +649,9 @@ def driver_elo_ratings(results: DataFrame, races: DataFrame) -> DataFrame:
 
     classified = results_with_races(results, races).where(F.col("position").isNotNull())
     entries = classified.select(F.col("race_id").alias("event_id"), F.col("race_date").alias("event_order"),
-                                F.col("driver_id").alias("player_id"), F.col("position").alias("place"))
-    rated = elo_ratings(entries)
+                                F.col("driver_id").alias("player_id"), F.col("position").alias("place"),
+                                F.year("race_date").alias("season"))
+    # Seasons follow the date order, so each season is rated in its own waves.
+    rated = elo_ratings(entries, block="season")
     return rated.select(F.col("player_id").alias("driver_id"), "rating",
                         F.col("events_rated").alias("races_rated"))

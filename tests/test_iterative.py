@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from strata.jobs import racing, trips
 from strata.operators.graph import component_sizes, connected_components, pagerank
@@ -85,13 +86,14 @@ def _elo_python(entries, k=32.0):
     return ratings, rated
 
 
-def test_elo_matches_sequential_updates(spark):
+@pytest.mark.parametrize("block", [None, "event_order"])
+def test_elo_matches_sequential_updates(spark, block):
     entries = [(1, 1, "a", 1), (1, 1, "b", 2), (1, 1, "c", 3), (2, 2, "a", 2), (2, 2, "c", 1),
                (3, 2, "d", 1), (3, 2, "b", 1), (4, 3, "a", 1), (4, 3, "b", 3), (4, 3, "d", 2),
                (5, 4, "e", 1), (6, 5, "c", 2), (6, 5, "e", 1)]
     df = spark.createDataFrame(entries, "event_id long, event_order long, player_id string, place int")
     want, want_rated = _elo_python(entries)
-    got = {r.player_id: (r.rating, r.events_rated) for r in elo_ratings(df).collect()}
+    got = {r.player_id: (r.rating, r.events_rated) for r in elo_ratings(df, block=block).collect()}
     assert set(got) == set(want)
     for p in want:
         assert abs(got[p][0] - want[p]) < 1e-9 and got[p][1] == want_rated[p]
