@@ -39,13 +39,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         .unionByName(und.select(F.col("b").alias("src"), F.col("a").alias("dst"), F.lit(False).alias("own")))
         .unionByName(vertices.select(F.col("node").alias("src"), F.col("node").alias("dst"),
                                      F.lit(True).alias("own"))))
+    n = vertices.count()
     labels = vertices.select("node", F.col("node").alias("label"))
     for _ in range(max_rounds):
+        labels = _node_side(labels, n)
         stepped = (links.join(labels, links.src == labels.node)
                    .groupBy(F.col("dst").alias("node"))
                    .agg(F.min("label").alias("label"),
                         F.max(F.when(F.col("own"), F.col("label"))).alias("old")))
-        parent = stepped.select(F.col("node").alias("p"), F.col("label").alias("plabel"))
+        parent = _node_side(stepped.select(F.col("node").alias("p"), F.col("label").alias("plabel")), n)
         jumped = (stepped.join(parent, stepped.label == parent.p, "left")
                   .select("node", F.least("label", F.coalesce("plabel", "label")).alias("label"), "old"))
         jumped = rounds.materialise(jumped)
@@ -61,6 +63,15 @@ def component_sizes(labels: DataFrame) -> DataFrame:
     return labels.join(sizes, "component")
 
 
+# Node tables up to this many rows are broadcast to the edge scan each step;
+# larger ones are joined by shuffle.
+BROADCAST_MAX_NODES = 2_000_000
+
+
+def _node_side(df: DataFrame, n_nodes: int) -> DataFrame:
+    return F.broadcast(df) if n_nodes <= BROADCAST_MAX_NODES else df
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
              max_steps: int = 2000, steps_per_round: int = 10) -> DataFrame:
     """PageRank over weighted directed edges, with dangling mass spread evenly.
@@ -94,6 +105,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     while steps < max_steps:
         start = x
         for _ in range(steps_per_round):
+            x = _node_side(x, n)
             x = (links.join(x, links.src == x.node).groupBy(F.col("dst").alias("node"))
                  .agg(F.sum(F.col("x") * F.col("p")).alias("inflow"))
                  .select("node", (teleport + F.lit(damping) * F.col("inflow")).alias("x")))
