@@ -20,41 +20,44 @@ from pyspark.sql import functions as F
 from strata.operators.iteration import Rounds
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id in its component.
 
-    ``nodes(node)``; ``edges(src, dst)`` read as undirected. Each round
-    takes the smallest label among a node and its neighbours, then jumps
-    each label to its own label's label, which halves long chains, so the
-    rounds grow with the log of the component diameter rather than with it.
-    Returns ``(node, component)``.
+    ``nodes(node)``; ``edges(src, dst)`` read as undirected. Alternates two
+    steps until the links no longer change: each node hands its larger
+    neighbours to its smallest neighbour, then each node hands all its
+    smaller neighbours, and itself, to the smallest of them. Every component
+    ends as a star around its smallest id. The number of rounds grows with
+    the log of the component size, also on long chains, and there is no cap.
+    Returns ``(node, component)``, one row per distinct node.
     """
-    spark = nodes.sparkSession
-    rounds = Rounds(spark, "components")
-    vertices = nodes.select("node").distinct()
-    und = edges.where(F.col("src") != F.col("dst")).select(
-        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    rounds = Rounds(nodes.sparkSession, "components")
     links = rounds.materialise(
-        und.select(F.col("a").alias("src"), F.col("b").alias("dst"), F.lit(False).alias("own"))
-        .unionByName(und.select(F.col("b").alias("src"), F.col("a").alias("dst"), F.lit(False).alias("own")))
-        .unionByName(vertices.select(F.col("node").alias("src"), F.col("node").alias("dst"),
-                                     F.lit(True).alias("own"))))
-    n = vertices.count()
-    labels = vertices.select("node", F.col("node").alias("label"))
-    for _ in range(max_rounds):
-        labels = _node_side(labels, n)
-        stepped = (links.join(labels, links.src == labels.node)
-                   .groupBy(F.col("dst").alias("node"))
-                   .agg(F.min("label").alias("label"),
-                        F.max(F.when(F.col("own"), F.col("label"))).alias("old")))
-        parent = _node_side(stepped.select(F.col("node").alias("p"), F.col("label").alias("plabel")), n)
-        jumped = (stepped.join(parent, stepped.label == parent.p, "left")
-                  .select("node", F.least("label", F.coalesce("plabel", "label")).alias("label"), "old"))
-        jumped = rounds.materialise(jumped)
-        labels = jumped.select("node", "label")
-        if jumped.where(F.col("label") != F.col("old")).isEmpty():
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
+    seen = _fingerprint(links)
+    while seen[0]:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+        links = rounds.materialise(
+            both.where(F.col("v") > F.col("u")).join(least, "u")
+            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        least = links.groupBy("u").agg(F.min("v").alias("m"))
+        links = rounds.materialise(
+            links.join(least, "u").where(F.col("v") != F.col("m"))
+            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .unionByName(least.select("u", F.col("m").alias("v"))).distinct())
+        now = _fingerprint(links)
+        if now == seen:
             break
-    return labels.withColumnRenamed("label", "component")
+        seen = now
+    return (nodes.select("node").distinct()
+            .join(links.select(F.col("u").alias("node"), F.col("v").alias("component")), "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
