@@ -2,7 +2,7 @@
 
 The tokenizer cuts a text into pieces by a fixed pattern and merges bytes
 inside each piece only, so a piece always has the same tokens wherever it
-stands. Jobs therefore work out each distinct piece once per task and add
+stands. Jobs therefore work out each distinct piece once per process and add
 up or join the results per document.
 """
 
@@ -34,8 +34,17 @@ PATTERN = re.compile(
 # No piece crosses a single space between two other characters.
 SEAM = re.compile(r"(?<=\S) (?=\S)")
 SECTION = 1 << 20
-# Distinct pieces that a task remembers before it starts anew.
-REMEMBERED = 400_000
+# Distinct pieces that a worker process remembers before it starts anew.
+REMEMBERED = 600_000
+_known: dict[tuple, dict] = {}
+
+
+def remembered(*purpose) -> dict:
+    """Results by piece that this worker process has found; the tasks it runs one after another share them."""
+    known = _known.setdefault(purpose, {})
+    if len(known) > REMEMBERED:
+        known.clear()
+    return known
 
 
 class Cutter:

@@ -8,6 +8,7 @@ until no piece has a pair left; the surviving symbols are the tokens.
 from __future__ import annotations
 
 import os
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.pieces import REMEMBERED, Cutter
+from strata.llm.pieces import Cutter, remembered
 from strata.llm.words import slices
 
 NONE = np.iinfo(np.int64).max
@@ -76,16 +77,20 @@ class PairMerger:
         return out
 
 
+@cache
+def _tools(path: str) -> tuple[Cutter, PairMerger]:
+    cut = Cutter(path)
+    return cut, PairMerger(cut.spec)
+
+
 def _count(path: str):
     def count(batches):
-        cut = Cutter(path)
-        merger, known = PairMerger(cut.spec), {}
+        cut, merger = _tools(path)
         for batch in batches:
             for part in slices(batch, "text"):
                 totals = [0] * len(part)
                 for group in cut.groups(part.column("text")):
-                    if len(known) > REMEMBERED:
-                        known = {}
+                    known = remembered("lengths", path)
                     new = list(set().union(*(pieces for _, pieces in group)).difference(known))
                     known.update(zip(new, merger.lengths([p.encode() for p in new]).tolist()))
                     known.update(dict.fromkeys(cut.special, 1))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.pieces import REMEMBERED, Cutter
+from strata.llm.pieces import Cutter, remembered
 from strata.llm.shared_files import locate, new_file, working_folder
 from strata.llm.words import slices
 
@@ -33,16 +34,19 @@ def id_type(vocabulary: int) -> np.dtype:
     return np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
 
 
+@cache
+def _tools(tokenizer: str) -> tuple[Cutter, Tokenizer]:
+    return Cutter(tokenizer), Tokenizer.from_file(tokenizer)
+
+
 def _encode(tokenizer: str, end: int, kind: np.dtype):
     """Batches of texts to one array of ids per text, each piece encoded once by the library."""
-    cut, library, known = Cutter(tokenizer), Tokenizer.from_file(tokenizer), {}
+    cut, library = _tools(tokenizer)
 
     def encode(texts: pa.Array) -> list[bytes]:
-        nonlocal known
         out = [[] for _ in range(len(texts))]
         for group in cut.groups(texts):
-            if len(known) > REMEMBERED:
-                known = {}
+            known = remembered("ids", tokenizer, kind)
             new = list(set().union(*(pieces for _, pieces in group)).difference(known))
             for k in range(0, len(new), 10_000):
                 some = new[k:k + 10_000]
@@ -87,9 +91,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int = E
     parts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
              .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
              .mapInArrow(_write(folder, tokenizer, end, kind), "part long, docs long, ids long")
-             .orderBy("part").collect())
+             .collect())
     rows, before_docs, before_ids = [], 0, 0
-    for r in parts:
+    for r in sorted(parts):
         rows.append((f"{folder}/part-{r.part:06d}", kind.str, before_docs, before_ids))
         before_docs, before_ids = before_docs + r.docs, before_ids + r.ids
     table = spark.createDataFrame(rows, "file string, kind string, docs_before long, ids_before long")
