@@ -2,7 +2,7 @@
 
 No piece of the vocabulary runs from a word into the space after it, so a
 text splits before each gap into stretches that encode independently. Each
-distinct stretch is encoded once per task by the library; texts, however
+distinct stretch is encoded once per process by the library; texts, however
 long, are joined from them.
 """
 
@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import os
 import re
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from strata.llm.pieces import REMEMBERED
+from strata.llm.pieces import remembered
 from strata.llm.words import slices
 
 # The library writes a space as this sign, and takes the sign in a text for a space.
@@ -25,15 +27,19 @@ GAP = "▁"
 STRETCH = re.compile(f"[ {GAP}]*[^ {GAP}]+|[ {GAP}]+")
 
 
+@cache
+def _library(model: str) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=model)
+
+
 def _encode(model: str):
     def encode(batches):
-        library, known = SentencePieceProcessor(model_file=model), {}
+        library = _library(model)
         for batch in batches:
             for part in slices(batch, "text", 4 << 20):
                 # The library puts a space before a text; it does the same for each stretch, in place of its own.
                 found = [STRETCH.findall(f" {text}") if text else [] for text in part.column("text").to_pylist()]
-                if len(known) > REMEMBERED:
-                    known = {}
+                known = remembered("pieces", model)
                 new = list(set().union(*found).difference(known))
                 for k in range(0, len(new), 10_000):
                     some = new[k:k + 10_000]
@@ -63,11 +69,14 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     """Add ``decoded``, the text that ``ids`` stand for; empty for a null or empty list."""
     def decode(batches):
-        library = SentencePieceProcessor(model_file=model)
+        library = _library(model)
         for batch in batches:
             for k in range(0, len(batch), 256):
                 part = batch.slice(k, 256)
-                texts = library.decode([ids or [] for ids in part.column("ids").to_pylist()], num_threads=1)
+                lists = part.column("ids")
+                sizes = np.asarray(pc.list_value_length(lists).fill_null(0))
+                ids = np.split(np.asarray(lists.flatten()), np.cumsum(sizes)[:-1])
+                texts = library.decode([i.tolist() for i in ids], num_threads=1)
                 yield part.append_column("decoded", pa.array(texts, pa.string()))
 
     encoded = encoded.drop("decoded")
