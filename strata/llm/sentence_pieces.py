@@ -40,6 +40,8 @@ def _encode(model: str):
                 # The library puts a space before a text; it does the same for each stretch, in place of its own.
                 found = [STRETCH.findall(f" {text}") if text else [] for text in part.column("text").to_pylist()]
                 known = remembered("pieces", model)
+                # A lone gap ends a text; without its space it would be an empty text, which has no pieces.
+                known.update(dict.fromkeys((" ", GAP), np.array([library.piece_to_id(GAP)], np.int32).tobytes()))
                 new = list(set().union(*found).difference(known))
                 for k in range(0, len(new), 10_000):
                     some = new[k:k + 10_000]
