@@ -188,7 +188,7 @@ def backfill_batches(spark: SparkSession, landing_root: str, store: TableStore,
     The pending batches go through in one set-based pass, which gives the
     same tables as loading them one by one in date order: bronze keeps each
     batch as its own ``file_date`` partition; a silver dimension takes, per
-    id, the row of the latest pending batch holding it; silver facts rebuild
+    id, the row of the latest loaded batch holding it; silver facts rebuild
     only the race buckets the pending batches bring rows for, from all
     history; gold rebuilds only the seasons those batches affect. The
     batches are recorded as done after gold, and every step is idempotent,
@@ -240,8 +240,6 @@ def _pending_rows(spark: SparkSession, landing_root: str, feed: str, pending: li
 
 def _backfill_pending(spark: SparkSession, landing_root: str, store: TableStore, pending: list[str],
                       previous: str | None, data_source: str) -> None:
-    last = pending[-1]
-
     def bronze_step(feed):
         def step():
             rows = _pending_rows(spark, landing_root, feed, pending, data_source)
@@ -250,7 +248,7 @@ def _backfill_pending(spark: SparkSession, landing_root: str, store: TableStore,
 
     run_concurrently([bronze_step(feed) for feed in RACING_FEED_NAMES])
     history = {feed: read_table(spark, store.path("bronze", f"{feed}_history"), _history_ddl(feed),
-                                HISTORY).where(F.col("file_date") <= F.lit(last))
+                                HISTORY)
                for feed in RACING_FEED_NAMES}
     new_rows = {feed: df.where(F.col("file_date").isin(pending)) for feed, df in history.items()}
     raw_dims = {f: history[f].drop("data_source", "ingestion_date") for f in DIMENSIONS}
@@ -258,10 +256,10 @@ def _backfill_pending(spark: SparkSession, landing_root: str, store: TableStore,
     def dimension_step(feed):
         def step():
             # Only ids whose snapshot row is new or changed are merged, each
-            # with its row from the latest pending batch.
+            # with its row from the latest batch of all that are loaded.
             raw_id = RACING_FEEDS[feed].id_column
             path = store.path("silver", feed)
-            rows = new_rows[feed]
+            rows = history[feed]
             if previous is not None and table_exists(spark, path):
                 changed = changed_ids(raw_dims[feed], raw_id, pending, previous)
                 rows = rows.join(changed, rows[raw_id].eqNullSafe(changed["id"]), "left_semi")

@@ -99,7 +99,7 @@ def _publish(df: DataFrame, store: TableStore, layer: str, table: str, ddl: str,
 
 def _silver_job(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        store = store_for(spark, source_dir)
+        store = store_for(spark, source_dir, f"{name}_silver")
         df = R.SILVER_BUILDERS[name](raw_table(spark, source_dir, name))
         return _publish(df, store, "silver", name, R.SILVER_DDL[name], SILVER_LAYOUTS[name])
     job.__name__ = f"{name}_silver"
@@ -121,41 +121,46 @@ qualifying_silver = _silver_job("qualifying")
 
 def race_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish gold race results, laid out by season."""
-    store = store_for(spark, source_dir)
+    store = store_for(spark, source_dir, "race_results")
     rr = race_results_frame(silver_frames(feeds(spark, source_dir)))
     return _publish(rr, store, "gold", "race_results", R.RACE_RESULTS_DDL, BY_SEASON)
 
 
-def driver_standings(spark: SparkSession, source_dir: str) -> DataFrame:
+def driver_standings(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Publish gold driver standings, laid out by season."""
-    store = store_for(spark, source_dir)
+    store = store or store_for(spark, source_dir, "driver_standings")
     rr = race_results_frame(silver_frames(feeds(spark, source_dir)))
     return _publish(R.driver_standings(rr), store, "gold", "driver_standings",
                     R.DRIVER_STANDINGS_DDL, BY_SEASON)
 
 
-def constructor_standings(spark: SparkSession, source_dir: str) -> DataFrame:
+def constructor_standings(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Publish gold constructor standings, laid out by season."""
-    store = store_for(spark, source_dir)
+    store = store or store_for(spark, source_dir, "constructor_standings")
     rr = race_results_frame(silver_frames(feeds(spark, source_dir)))
     return _publish(R.constructor_standings(rr), store, "gold", "constructor_standings",
                     R.CONSTRUCTOR_STANDINGS_DDL, BY_SEASON)
 
 
 def race_results_for_batch_of(spark: SparkSession, source_dir: str, file_date: str) -> DataFrame:
-    """Race results of one batch's results, replacing that batch's races in gold.
+    """Publish the races of one batch in gold race results; returns the batch's own rows.
 
-    The gold table for incremental publishing is laid out by race bucket so
-    a batch rewrites only the folders of the races it carries.
+    Every row of those races is recomputed from all batches, so a batch that
+    amends one driver leaves the others in place, and other races stay as
+    they are. The table is laid out by race bucket, so only the folders of
+    the batch's races are rewritten.
     """
-    store = store_for(spark, source_dir)
+    store = store_for(spark, source_dir, "race_results_for_batch")
     frames = feeds(spark, source_dir)
-    rr = race_results_frame(silver_frames(frames), file_date=file_date, raw_results=frames["results"])
-    path = store.path("gold", "race_results_by_batch")
-    # Keyed by race alone: every row of a race the batch carries is replaced.
-    upsert_by_key(spark, rr, path, R.RACE_RESULTS_BATCH_DDL, ["race_id"],
-                  BY_RACE, store.scratch("race_results_by_batch_staging"))
-    return rr
+    races = frames["results"].where(F.col("file_date") == F.lit(file_date)).select("raceId").distinct()
+    silver = silver_frames(frames | {"results": frames["results"].join(races, "raceId", "left_semi")})
+    rows = R.race_results(silver["results"], silver["races"], silver["circuits"], silver["drivers"],
+                          silver["constructors"], keep_file_date=True)
+    path = store.path("gold", "race_results")
+    upsert_by_key(spark, rows, path, R.RACE_RESULTS_BATCH_DDL, ["race_id"],
+                  BY_RACE, store.scratch("race_results_staging"))
+    return (read_table(spark, path, R.RACE_RESULTS_BATCH_DDL, BY_RACE)
+            .where(F.col("file_date") == F.lit(file_date)))
 
 
 def race_results_for_batch(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -165,7 +170,7 @@ def race_results_for_batch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _refresh(spark: SparkSession, source_dir: str, file_date: str, entity: str,
              upto: str | None = None, table: str | None = None) -> DataFrame:
-    store = store_for(spark, source_dir)
+    store = store_for(spark, source_dir, f"refresh_{entity}_standings")
     frames = feeds(spark, source_dir, upto)
     silver = silver_frames(frames)
     touched = R.touched_seasons(race_results_frame(silver, file_date=file_date,
@@ -219,7 +224,7 @@ def incremental_standings_refresh(spark: SparkSession, source_dir: str) -> DataF
     results that use it. So the table after the last batch equals a full
     recompute.
     """
-    store = store_for(spark, source_dir)
+    store = store_for(spark, source_dir, "incremental_standings_refresh")
     path = store.path("gold", "driver_standings_incremental")
     batches = [r[0] for r in discover_batches(spark, source_dir).select("file_date").collect()]
     previous = None
@@ -275,21 +280,22 @@ def affected_seasons(frames: dict[str, DataFrame], silver: dict[str, DataFrame],
     return seasons.where(F.col("race_year").isNotNull()).distinct()
 
 
-def season_driver_standings_of(spark: SparkSession, source_dir: str, season: int) -> DataFrame:
+def season_driver_standings_of(published: DataFrame, season: int) -> DataFrame:
     """Read one season of the published driver standings, the season bound as a parameter."""
-    return sql_over_table(driver_standings(spark, source_dir), "gold_driver_standings", season)
+    return sql_over_table(published, "gold_driver_standings", season)
 
 
 def season_driver_standings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Driver standings of the latest season with results."""
-    published = driver_standings(spark, source_dir)
+    published = driver_standings(spark, source_dir, store_for(spark, source_dir, "season_driver_standings"))
     season = published.agg(F.max("race_year")).first()[0]
-    return season_driver_standings_of(spark, source_dir, season if season is not None else 0)
+    return season_driver_standings_of(published, season if season is not None else 0)
 
 
 def standings_for_seasons_of(spark: SparkSession, source_dir: str, seasons: list) -> DataFrame:
     """Published constructor standings of the listed seasons (repeats and NULLs allowed)."""
-    return filter_in_values(constructor_standings(spark, source_dir), "race_year", seasons)
+    published = constructor_standings(spark, source_dir, store_for(spark, source_dir, "standings_for_seasons"))
+    return filter_in_values(published, "race_year", seasons)
 
 
 def standings_for_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -314,7 +320,7 @@ def upsert_results(spark: SparkSession, source_dir: str) -> DataFrame:
     Within a batch the highest result id wins; across batches the later
     batch replaces. Only the race folders a batch touches are rewritten.
     """
-    store = store_for(spark, source_dir)
+    store = store_for(spark, source_dir, "upsert_results")
     ddl = R.SILVER_DDL["results"].replace(", ingestion_date TIMESTAMP", "")
     path = store.path("silver", "results_merged")
     results = raw_table(spark, source_dir, "results")
@@ -443,14 +449,14 @@ def discover_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- storage -----------------------------------------------------------------
 
-def layer_parquet_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write every silver table and the three gold tables as plain Parquet folders.
+def layer_parquet_export(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Write every silver table and the three gold tables as plain Parquet folders under ``root``.
 
     Folders are read back by path alone with their declared schemas; the
-    driver standings come back as the result.
+    driver standings come back as the result. Without ``root`` they go to
+    the job's own store.
     """
-    store = store_for(spark, source_dir)
-    root = store.path("export", "")
+    root = f"{(root or store_for(spark, source_dir, 'layer_parquet_export').layer_path('export')).rstrip('/')}/"
     silver = silver_frames(feeds(spark, source_dir))
     for name, df in silver.items():
         write_parquet(df, f"{root}silver_{name}", SILVER_LAYOUTS[name])
@@ -467,20 +473,33 @@ def layer_parquet_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def layer_databases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the bronze, silver and gold databases at the store's layer folders."""
-    store = store_for(spark, source_dir)
+    store = store_for(spark, source_dir, "layer_databases")
     return create_layer_databases(spark, {layer: store.layer_path(layer)
                                           for layer in ("bronze", "silver", "gold")})
 
 
 def teammate_components(spark: SparkSession, source_dir: str) -> DataFrame:
-    checkpoint_dir(spark, store_for(spark, source_dir))
+    checkpoint_dir(spark, store_for(spark, source_dir, "teammate_components"))
     return R.teammate_components(*_rr(spark, source_dir, "results"))
 
 
+def driver_elo_ratings_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint_dir(spark, store_for(spark, source_dir, "driver_elo_ratings_by_season"))
+    return R.driver_elo_ratings_by_season(*_rr(spark, source_dir, "results", "races"))
+
+
+def standings_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.standings_history(*_rr(spark, source_dir, "results", "races"))
+
+
+def retirements_by_cause(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.retirements_by_cause(*_rr(spark, source_dir, "results", "races", "status"))
+
+
 def podium_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.podium_classifier(*_rr(spark, source_dir, "results", "qualifying", "races"))
 
 
 def driver_elo_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
-    checkpoint_dir(spark, store_for(spark, source_dir))
+    checkpoint_dir(spark, store_for(spark, source_dir, "driver_elo_ratings"))
     return R.driver_elo_ratings(*_rr(spark, source_dir, "results", "races"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.lineage import RunContext
 from strata.plans import trips as T
-from strata.session import checkpoint_dir, store_for
+from strata.session import TableStore, checkpoint_dir, store_for
 from strata.sinks.tables import read_table, write_overwrite
 from strata.sources.archive import raw_table, table_path
 
@@ -30,16 +30,15 @@ def trips_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw_table(spark, source_dir, "trips")
 
 
-def load_trips_bronze(spark: SparkSession, source_dir: str, run: RunContext = MANUAL_RUN) -> DataFrame:
-    store = store_for(spark, source_dir)
+def load_trips_bronze(spark: SparkSession, source_dir: str, store: TableStore,
+                      run: RunContext = MANUAL_RUN) -> DataFrame:
     path = store.path("bronze", "trips")
     write_overwrite(T.trips_bronze(export(spark, source_dir), run), path)
     return read_table(spark, path, T.TRIPS_BRONZE_DDL)
 
 
-def load_trips_silver(spark: SparkSession, source_dir: str, run: RunContext = MANUAL_RUN,
-                      bronze: DataFrame | None = None) -> DataFrame:
-    store = store_for(spark, source_dir)
+def load_trips_silver(spark: SparkSession, source_dir: str, store: TableStore,
+                      run: RunContext = MANUAL_RUN, bronze: DataFrame | None = None) -> DataFrame:
     path = store.path("silver", "trips")
     src = bronze if bronze is not None else T.trips_bronze(export(spark, source_dir), run)
     write_overwrite(T.trips_silver(src, run), path)
@@ -50,8 +49,7 @@ def _silver_from_raw(spark: SparkSession, source_dir: str) -> DataFrame:
     return T.trips_silver(T.trips_bronze(export(spark, source_dir), MANUAL_RUN), MANUAL_RUN)
 
 
-def _gold(spark, source_dir, name, builder, ddl, silver=None):
-    store = store_for(spark, source_dir)
+def _gold(spark, source_dir, store, name, builder, ddl, silver=None):
     path = store.path("gold", name)
     write_overwrite(builder(silver if silver is not None else _silver_from_raw(spark, source_dir)), path)
     return read_table(spark, path, ddl)
@@ -59,37 +57,37 @@ def _gold(spark, source_dir, name, builder, ddl, silver=None):
 
 def trips_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the export into bronze trips with run metadata, replacing rows and schema."""
-    return load_trips_bronze(spark, source_dir)
+    return load_trips_bronze(spark, source_dir, store_for(spark, source_dir, "trips_bronze"))
 
 
 def trips_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Derive silver trips (duration, start day) and replace the table."""
-    return load_trips_silver(spark, source_dir)
+    return load_trips_silver(spark, source_dir, store_for(spark, source_dir, "trips_silver"))
 
 
 def daily_ride_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the gold daily ride summary."""
-    return _gold(spark, source_dir, "daily_ride_summary", T.daily_ride_summary,
+    return _gold(spark, source_dir, store_for(spark, source_dir, "daily_ride_summary"), "daily_ride_summary", T.daily_ride_summary,
                  T.DAILY_RIDE_SUMMARY_DDL)
 
 
 def daily_station_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the gold daily station performance table."""
-    return _gold(spark, source_dir, "daily_station_performance", T.daily_station_performance,
+    return _gold(spark, source_dir, store_for(spark, source_dir, "daily_station_performance"), "daily_station_performance", T.daily_station_performance,
                  T.DAILY_STATION_PERFORMANCE_DDL)
 
 
-def load_trips_run(spark: SparkSession, source_dir: str, run: RunContext) -> DataFrame:
+def load_trips_run(spark: SparkSession, source_dir: str, run: RunContext, store: TableStore) -> DataFrame:
     """The whole trip job: bronze, silver and both gold tables, each from the table before.
 
     A failing step raises, so later steps never run on stale tables.
     Returns how many rows each written table holds.
     """
-    bronze = load_trips_bronze(spark, source_dir, run)
-    silver = load_trips_silver(spark, source_dir, run, bronze=bronze)
-    summary = _gold(spark, source_dir, "daily_ride_summary", T.daily_ride_summary,
+    bronze = load_trips_bronze(spark, source_dir, store, run)
+    silver = load_trips_silver(spark, source_dir, store, run, bronze=bronze)
+    summary = _gold(spark, source_dir, store, "daily_ride_summary", T.daily_ride_summary,
                     T.DAILY_RIDE_SUMMARY_DDL, silver)
-    stations = _gold(spark, source_dir, "daily_station_performance", T.daily_station_performance,
+    stations = _gold(spark, source_dir, store, "daily_station_performance", T.daily_station_performance,
                      T.DAILY_STATION_PERFORMANCE_DDL, silver)
     tables = {"trips_bronze": bronze, "trips_silver": silver,
               "daily_ride_summary": summary, "daily_station_performance": stations}
@@ -102,12 +100,12 @@ def load_trips_run(spark: SparkSession, source_dir: str, run: RunContext) -> Dat
 
 
 def load_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_trips_run(spark, source_dir, MANUAL_RUN)
+    return load_trips_run(spark, source_dir, MANUAL_RUN, store_for(spark, source_dir, "load_trips"))
 
 
 def _analytic(fn):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        checkpoint_dir(spark, store_for(spark, source_dir))
+        checkpoint_dir(spark, store_for(spark, source_dir, fn.__name__))
         return fn(trips_frame(spark, source_dir))
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__

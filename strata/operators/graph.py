@@ -66,15 +66,6 @@ def component_sizes(labels: DataFrame) -> DataFrame:
     return labels.join(sizes, "component")
 
 
-# Node tables up to this many rows are broadcast to the edge scan each step;
-# larger ones are joined by shuffle.
-BROADCAST_MAX_NODES = 2_000_000
-
-
-def _node_side(df: DataFrame, n_nodes: int) -> DataFrame:
-    return F.broadcast(df) if n_nodes <= BROADCAST_MAX_NODES else df
-
-
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
              max_steps: int = 2000, steps_per_round: int = 10) -> DataFrame:
     """PageRank over weighted directed edges, with dangling mass spread evenly.
@@ -108,7 +99,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     while steps < max_steps:
         start = x
         for _ in range(steps_per_round):
-            x = _node_side(x, n)
             x = (links.join(x, links.src == x.node).groupBy(F.col("dst").alias("node"))
                  .agg(F.sum(F.col("x") * F.col("p")).alias("inflow"))
                  .select("node", (teleport + F.lit(damping) * F.col("inflow")).alias("x")))
@@ -118,5 +108,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                  .agg(F.sum(F.abs(F.col("x") - F.col("x0")))).first()[0])
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {steps} steps")
     total = x.select(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("rank"))

@@ -78,33 +78,20 @@ def reconcile_layers(spark: SparkSession, pairs: Sequence[tuple[str, str, str, s
     ``pairs`` holds ``(source_name, source_path, target_name, target_path,
     key_columns)``. A table that cannot be read gives its pair a row with
     the error text, NULL counts and both flags false, instead of failing.
-    Counts and the duplicate check of a target come from one aggregate.
+    Each pair is read here, so a file that turns out damaged is reported too.
     """
     rows = []
-    schema = ("source_table STRING, target_table STRING, source_count BIGINT, "
-              "target_count BIGINT, row_match BOOLEAN, has_duplicates BOOLEAN, error STRING")
-    parts = []
     for source_name, source_path, target_name, target_path, keys in pairs:
         try:
-            source = spark.read.parquet(source_path)
+            source_count = spark.read.parquet(source_path).count()
             target = spark.read.parquet(target_path)
-            source_count = source.agg(F.count(F.lit(1)).alias("n"))
-            if keys:
-                per_key = target.groupBy(*keys).agg(F.count(F.lit(1)).alias("c"))
-                target_stats = per_key.agg(F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("n"),
-                                           F.coalesce(F.max("c") > 1, F.lit(False)).alias("dup"))
-            else:
-                target_stats = target.agg(F.count(F.lit(1)).alias("n"), F.lit(False).alias("dup"))
-            src_n = source_count.select("n").scalar()
-            part = target_stats.select(
-                F.lit(source_name).alias("source_table"), F.lit(target_name).alias("target_table"),
-                src_n.cast("bigint").alias("source_count"), F.col("n").alias("target_count"),
-                (src_n == F.col("n")).alias("row_match"), F.col("dup").alias("has_duplicates"),
-                F.lit(None).cast("string").alias("error"))
-            part.schema  # resolves the plan now, so a missing table is reported here
-            parts.append(part)
+            # Without keys all rows are one group, which is no sign of repeats.
+            total, most = (target.groupBy(*keys).agg(F.count(F.lit(1)).alias("c"))
+                           .agg(F.coalesce(F.sum("c"), F.lit(0)), F.coalesce(F.max("c"), F.lit(0))).first())
+            rows.append((source_name, target_name, source_count, total, source_count == total,
+                         bool(keys) and most > 1, None))
         except Exception as exc:  # a missing or unreadable table is reported, not raised
             rows.append((source_name, target_name, None, None, False, False, str(exc).split("\n")[0]))
-    if rows:
-        parts.append(spark.createDataFrame(rows, schema))
-    return _union_all(parts) if parts else spark.createDataFrame([], schema)
+    return spark.createDataFrame(
+        rows, "source_table STRING, target_table STRING, source_count BIGINT, target_count BIGINT, "
+              "row_match BOOLEAN, has_duplicates BOOLEAN, error STRING")

@@ -28,6 +28,7 @@ from strata.operators.relational import (
     join_star,
     latest_per_key,
     leaderboard,
+    rank_by_score,
 )
 
 # --- declared output schemas -------------------------------------------------
@@ -502,18 +503,19 @@ def rows_at_group_min(df: DataFrame, group: list[str], value: str) -> DataFrame:
 
 
 def fastest_laps_per_race(lap_times: DataFrame) -> DataFrame:
-    laps = distinct_laps(lap_times)
-    best = rows_at_group_min(laps, ["raceId"], "milliseconds")
+    # Copies do not change a minimum, so only the tied rows are deduplicated.
+    best = distinct_laps(rows_at_group_min(lap_times, ["raceId"], "milliseconds"))
     return best.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
                        "lap", "milliseconds", "time")
 
 
 def circuit_lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
-    laps = distinct_laps(lap_times).select(
+    laps = lap_times.select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", "milliseconds")
     with_circuit = laps.join(latest_races(races).select("race_id", "circuit_id", "race_year"),
                              "race_id", "inner")
-    best = rows_at_group_min(with_circuit, ["circuit_id"], "milliseconds")
+    best = rows_at_group_min(with_circuit, ["circuit_id"], "milliseconds").dropDuplicates(
+        ["race_id", "driver_id", "lap"])
     return best.select("circuit_id", "race_id", "race_year", "driver_id", "lap", "milliseconds")
 
 
@@ -655,3 +657,49 @@ def driver_elo_ratings(results: DataFrame, races: DataFrame) -> DataFrame:
     rated = elo_ratings(entries, block="season")
     return rated.select(F.col("player_id").alias("driver_id"), "rating",
                         F.col("events_rated").alias("races_rated"))
+
+
+def driver_elo_ratings_by_season(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Elo rating per driver and season, each season starting anew.
+
+    Seasons share nothing, so their races are rated side by side.
+    """
+    from strata.operators.ratings import elo_ratings
+
+    classified = results_with_races(results, races).where(F.col("position").isNotNull())
+    entries = classified.select(F.col("race_id").alias("event_id"), F.col("race_date").alias("event_order"),
+                                F.struct("race_year", "driver_id").alias("player_id"),
+                                F.col("position").alias("place"))
+    return elo_ratings(entries).select("player_id.race_year", "player_id.driver_id", "rating",
+                                       F.col("events_rated").alias("races_rated"))
+
+
+def standings_history(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Every driver's points, wins and rank after each round of a season.
+
+    A driver's totals hold from the round they were reached in until the
+    driver's next one, so a driver who sits a round out keeps a row.
+    """
+    entered = results_with_races(results, races)
+    scored = entered.groupBy("race_year", "round", "driver_id").agg(
+        F.sum(F.coalesce(F.col("points").cast("double"), F.lit(0.0))).alias("points"),
+        F.count(F.when(F.col("position") == 1, 1)).alias("wins"))
+    season = Window.partitionBy("race_year", "driver_id").orderBy("round")
+    so_far = season.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = scored.select(
+        "race_year", "driver_id", F.sum("points").over(so_far).alias("points"), F.sum("wins").over(so_far).alias("wins"),
+        F.col("round").alias("since"), F.lead("round").over(season).alias("until"))
+    rounds = entered.select("race_year", "round").distinct()
+    held = totals.join(rounds, "race_year").where(
+        (F.col("round") >= F.col("since")) & (F.col("until").isNull() | (F.col("round") < F.col("until"))))
+    return rank_by_score(held.select("race_year", "round", "driver_id", "points", "wins"),
+                         ["race_year", "round"], ["points", "wins"])
+
+
+def retirements_by_cause(results: DataFrame, races: DataFrame, status: DataFrame) -> DataFrame:
+    """Cars not classified per season and cause, in the latest wording of each status code."""
+    retired = (dedupe_results(results).where(F.col("position").isNull())
+               .join(latest_races(races), F.col("raceId") == F.col("race_id")))
+    causes = latest_snapshot(status, "statusId").select("statusId", F.col("status").alias("cause"))
+    return (retired.join(causes, "statusId", "left").groupBy("race_year", "cause")
+            .agg(F.count(F.lit(1)).alias("retirements")))

@@ -49,14 +49,15 @@ class TableStore:
         return f"{self.root}/_work/{name}"
 
 
-def store_for(spark: SparkSession, source_dir: str) -> TableStore:
-    """The table store that jobs over ``source_dir`` write to.
+def store_for(spark: SparkSession, source_dir: str, job: str) -> TableStore:
+    """The table store of one job over ``source_dir``.
 
-    Each source gets its own store, so loads of different archives never
-    overwrite each other's tables.
+    Each source and job has its own, so jobs that run at the same time never
+    overwrite tables that another one reads. To let several jobs build one
+    set of tables, pass them one :class:`TableStore` instead.
     """
     base = spark.conf.get(STORE_ROOT_CONF, None) or f"{warehouse_dir(spark)}/strata"
-    return TableStore(f"{base.rstrip('/')}/{_digest(source_dir.rstrip('/'))}")
+    return TableStore(f"{base.rstrip('/')}/{_digest(source_dir.rstrip('/'))}/{job}")
 
 
 def checkpoint_dir(spark: SparkSession, store: TableStore | None = None) -> str:

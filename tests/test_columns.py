@@ -1,4 +1,4 @@
-"""Column functions, including the cases the original helpers were tested on."""
+"""What the column functions promise, on rows made for it."""
 
 import datetime as dt
 
@@ -21,19 +21,18 @@ from strata.sinks.tables import partition_column_last
 
 def test_trip_duration_minutes(spark):
     df = spark.createDataFrame(
-        [(dt.datetime(2025, 4, 10, 10, 0), dt.datetime(2025, 4, 10, 10, 10)),
-         (dt.datetime(2025, 4, 10, 10, 0), dt.datetime(2025, 4, 10, 10, 30)),
+        [(dt.datetime(2024, 12, 31, 23, 59), dt.datetime(2025, 1, 1, 0, 1, 30)),
          (dt.datetime(2025, 4, 10, 10, 0, 0, 900000), dt.datetime(2025, 4, 10, 10, 1, 0, 100000)),
          (dt.datetime(2025, 4, 11, 9, 0), dt.datetime(2025, 4, 11, 8, 55)),
          (dt.datetime(2025, 4, 11, 9, 0), None)],
         "start_timestamp timestamp, end_timestamp timestamp")
     got = [r[0] for r in df.select(duration_minutes("start_timestamp", "end_timestamp")).collect()]
-    assert got == [10.0, 30.0, 1.0, -5.0, None]
+    assert got == [2.5, 1.0, -5.0, None]
 
 
 def test_timestamp_to_utc_date_ignores_session_zone(spark):
-    df = spark.createDataFrame([(dt.datetime(2025, 4, 10, 10, 30),)], "ride_timestamp timestamp")
-    assert df.select(utc_date("ride_timestamp")).first()[0] == dt.date(2025, 4, 10)
+    df = spark.createDataFrame([(dt.datetime(2024, 2, 29, 23, 59, 59),), (None,)], "at timestamp")
+    assert [r[0] for r in df.select(utc_date("at")).collect()] == [dt.date(2024, 2, 29), None]
     previous = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
@@ -75,23 +74,22 @@ def test_rounded_ratio_halves_away_from_zero(spark):
     assert got == [0.13, -0.13, 1.02, 0.17, 0.0, None]
 
 
-def test_add_ingestion_date_keeps_rows(spark):
-    df = spark.createDataFrame([("James", 34), ("Anna", 28)], ["name", "age"])
+def test_load_time_replaces_an_older_stamp_in_place(spark):
+    df = spark.range(2).selectExpr("timestamp'2001-01-01' AS ingestion_date", "id")
     out = stamp_load_time(df)
-    assert "ingestion_date" in out.columns and out.count() == 2
-    assert out.select("ingestion_date").distinct().count() == 1
+    assert out.columns == ["ingestion_date", "id"]
+    assert {r.ingestion_date.year > 2001 for r in out.collect()} == {True}
 
 
-def test_partition_column_moves_last(spark):
-    df = spark.createDataFrame([("James", 34, "New York"), ("Anna", 28, "Los Angeles")],
-                               ["name", "age", "city"])
-    assert partition_column_last(df, "age").columns == ["name", "city", "age"]
+def test_partition_column_already_last_stays(spark):
+    df = spark.range(1).selectExpr("id AS a", "id AS b", "id AS part")
+    assert partition_column_last(df, "part").columns == ["a", "b", "part"]
+    assert partition_column_last(df, "a").columns == ["b", "part", "a"]
 
 
-def test_distinct_values(spark):
-    df = spark.createDataFrame([("Red",), ("Blue",), ("Red",), ("Green",), (None,)], "color string")
-    assert sorted(map(str, (r[0] for r in distinct_values(df, "color").collect()))) == \
-        ["Blue", "Green", "None", "Red"]
+def test_distinct_values_count_null_once(spark):
+    df = spark.createDataFrame([(None,), (3,), (None,), (3,)], "n int")
+    assert sorted((r[0] is None, r[0]) for r in distinct_values(df, "n").collect()) == [(False, 3), (True, None)]
 
 
 def test_filter_in_values_edges(spark):

@@ -22,11 +22,12 @@ def test_connected_components_small_graph(spark):
 
 
 def test_connected_components_long_chain(spark):
-    n = 40
-    edges = spark.createDataFrame([(f"{i:03d}", f"{i + 1:03d}") for i in range(n - 1)], "src string, dst string")
-    nodes = spark.createDataFrame([(f"{i:03d}",) for i in range(n)], "node string")
+    # The smallest id sits beside the largest, so its label has the whole chain to travel.
+    order = [0, *range(299, 0, -1)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    nodes = spark.createDataFrame([(i,) for i in order], "node long")
     labels = {r.node: r.component for r in connected_components(nodes, edges).collect()}
-    assert set(labels.values()) == {"000"} and len(labels) == n
+    assert set(labels.values()) == {0} and len(labels) == 300
 
 
 def _pagerank_numpy(nodes, edges, d=0.85):
