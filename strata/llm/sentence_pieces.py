@@ -68,8 +68,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     return docs.mapInArrow(_encode(model), f"{kinds}, ids array<int>")
 
 
-def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
-    """Add ``decoded``, the text that ``ids`` stand for; empty for a null or empty list."""
+def _decode(model: str):
     def decode(batches):
         library = _library(model)
         for batch in batches:
@@ -80,16 +79,37 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
                 ids = np.split(np.asarray(lists.flatten()), np.cumsum(sizes)[:-1])
                 texts = library.decode([i.tolist() for i in ids], num_threads=1)
                 yield part.append_column("decoded", pa.array(texts, pa.string()))
+    return decode
+
 
+def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
+    """Add ``decoded``, the text that ``ids`` stand for; empty for a null or empty list."""
     encoded = encoded.drop("decoded")
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(decode, f"{kinds}, decoded string")
+    return encoded.mapInArrow(_decode(model), f"{kinds}, decoded string")
+
+
+def round_trip(docs: DataFrame, model: str) -> DataFrame:
+    """``(doc_id, ids, same_text)``: the ids of ``text``, and whether they decode to the same text.
+
+    One worker does both steps, so the texts cross between Spark and Python
+    once and each task needs the memory of one worker. A null text is empty.
+    """
+    encode, decode = _encode(model), _decode(model)
+
+    def there_and_back(batches):
+        for batch in decode(encode(batches)):
+            same = pc.equal(batch.column("decoded"), pc.fill_null(batch.column("text"), ""))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("ids"), same], ["doc_id", "ids", "same_text"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        there_and_back, f"doc_id {kind}, ids array<int>, same_text boolean")
 
 
 def piece_ids(spark: SparkSession, source_dir: str, model: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and tell whether the text came back unchanged."""
     path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
-    back = decode_pieces(encode_pieces(docs, path), path)
-    return back.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
-                       (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("same_text"))
+    back = round_trip(spark.read.parquet(f"{source_dir}/documents.parquet"), path)
+    return back.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "same_text")
