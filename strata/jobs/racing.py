@@ -19,6 +19,7 @@ from strata.plans import racing as R
 from strata.session import TableStore, checkpoint_dir, store_for
 from strata.sinks.tables import (
     Layout,
+    discard_staged,
     overwrite_partitions,
     read_parquet,
     read_table,
@@ -329,6 +330,7 @@ def upsert_results(spark: SparkSession, source_dir: str) -> DataFrame:
         batch = R.rename_results(R.dedupe_results(results.where(F.col("file_date") == file_date)))
         if i == 0:
             # A full run starts from an empty table.
+            discard_staged(spark, store.scratch("results_merge_staging"))
             write_overwrite(batch, path, BY_RACE)
             continue
         upsert_by_key(spark, batch, path, ddl, ["race_id", "driver_id"], BY_RACE,
@@ -496,6 +498,14 @@ def retirements_by_cause(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.retirements_by_cause(*_rr(spark, source_dir, "results", "races", "status"))
 
 
+def snapshot_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.snapshot_changes(feeds(spark, source_dir))
+
+
+def stint_pace(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.stint_pace(*_rr(spark, source_dir, "lap_times", "pit_stops"))
+
+
 def podium_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.podium_classifier(*_rr(spark, source_dir, "results", "qualifying", "races"))
 

@@ -126,6 +126,8 @@ late_trip_rows = _analytic(T.late_trip_rows)
 trip_expectations = _analytic(T.trip_expectations)
 trips_deduplicated = _analytic(T.trips_deduplicated)
 station_name_conflicts = _analytic(T.station_name_conflicts)
+station_directory = _analytic(T.station_directory)
+station_demand_forecast = _analytic(T.station_demand_forecast)
 station_route_components = _analytic(T.station_route_components)
 station_pagerank = _analytic(T.station_pagerank)
 rider_type_classifier = _analytic(T.rider_type_classifier)

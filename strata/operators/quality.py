@@ -48,20 +48,26 @@ def check_references(feeds: Mapping[str, DataFrame],
                      relationships: Sequence[tuple[str, str, str, str]]) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent id, per relationship.
 
-    An anti join against the parents' distinct ids; parents count from
-    every batch. Every relationship gets a row.
+    Reads each feed once as a child and once as a parent, however many
+    relationships it has. References are counted before one anti join finds
+    those without a parent in any batch. Every relationship gets a row.
     """
-    parts = []
-    for child, column, parent, parent_id in relationships:
-        ids = feeds[parent].select(F.col(parent_id).alias("__id")).where(F.col("__id").isNotNull()).distinct()
-        refs = feeds[child].select(F.col(column).alias("__ref")).where(F.col("__ref").isNotNull())
-        orphans = refs.join(ids, refs["__ref"] == ids["__id"], "left_anti")
-        parts.append(orphans.agg(
-            F.count(F.lit(1)).alias("orphan_rows"),
-            F.countDistinct("__ref").alias("orphan_values"),
-        ).select(F.lit(child).alias("child"), F.lit(column).alias("column"),
-                 F.lit(parent).alias("parent"), "orphan_rows", "orphan_values"))
-    return _union_all(parts)
+    refs, ids = {}, {}
+    for k, (child, column, parent, parent_id) in enumerate(relationships):
+        refs.setdefault(child, []).append(F.struct(F.lit(k).alias("k"), F.col(column).cast("string").alias("ref")))
+        ids.setdefault(parent, []).append(F.struct(F.lit(k).alias("k"), F.col(parent_id).cast("string").alias("ref")))
+
+    def stacked(columns: Mapping[str, list[Column]]) -> DataFrame:
+        return _union_all([feeds[feed].select(F.inline(F.array(*c))) for feed, c in columns.items()])
+
+    counted = stacked(refs).where(F.col("ref").isNotNull()).groupBy("k", "ref").agg(F.count(F.lit(1)).alias("n"))
+    orphans = (counted.join(stacked(ids).distinct(), ["k", "ref"], "left_anti").groupBy("k")
+               .agg(F.sum("n").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_values")))
+    names = counted.sparkSession.createDataFrame(
+        [(k, child, column, parent) for k, (child, column, parent, _) in enumerate(relationships)],
+        "k int, child string, column string, parent string")
+    return names.join(orphans, "k", "left").select(
+        "child", "column", "parent", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("orphan_rows", "orphan_values")))
 
 
 def feed_row_counts(feeds: Mapping[str, DataFrame]) -> DataFrame:

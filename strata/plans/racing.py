@@ -11,6 +11,8 @@ driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -703,3 +705,62 @@ def retirements_by_cause(results: DataFrame, races: DataFrame, status: DataFrame
     causes = latest_snapshot(status, "statusId").select("statusId", F.col("status").alias("cause"))
     return (retired.join(causes, "statusId", "left").groupBy("race_year", "cause")
             .agg(F.count(F.lit(1)).alias("retirements")))
+
+
+# How each snapshot feed names its records.
+SNAPSHOT_KEYS = {"circuits": "circuitId", "constructors": "constructorRef", "drivers": "driverId", "races": "raceId"}
+
+
+def snapshot_changes(feeds: dict[str, DataFrame]) -> DataFrame:
+    """What each landing batch added, changed or removed in the feeds that repeat all records every time.
+
+    A record is compared with itself in the batches beside its own, so one
+    shuffle by record does it all. Records without a key are left out.
+    """
+    parts = [_feed_changes(feeds[feed], feed, key) for feed, key in SNAPSHOT_KEYS.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _feed_changes(df: DataFrame, feed: str, key: str) -> DataFrame:
+    values = sorted((c for c in df.columns if c not in (key, "file_date")), key=str.lower)
+    # One row per batch, so this window stays small.
+    by_date = Window.orderBy("file_date")
+    batches = df.select("file_date").where(F.col("file_date").isNotNull()).distinct().select(
+        "file_date", F.row_number().over(by_date).alias("batch"), F.lead("file_date").over(by_date).alias("following"))
+    records = (df.where(F.col(key).isNotNull()).groupBy(F.col(key).cast("string").alias("record_id"), "file_date")
+               .agg(F.min(F.struct(*values)).alias("now")).join(batches, "file_date"))
+    w = Window.partitionBy("record_id").orderBy("batch")
+    beside = records.select("*", F.lag("now").over(w).alias("before"), F.lag("batch").over(w).alias("last_seen"),
+                            F.lead("batch").over(w).alias("next_seen"))
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col("now")[c].eqNullSafe(F.col("before")[c]), F.lit(c)) for c in values]))
+    none = F.array().cast("array<string>")
+
+    def event(date: str, change: str, columns: Column) -> Column:
+        return F.struct(F.col(date).alias("file_date"), F.lit(change).alias("change"), columns.alias("changed_columns"))
+
+    stayed = F.coalesce(F.col("last_seen") == F.col("batch") - 1, F.lit(False))
+    events = F.array_compact(F.array(
+        F.when(stayed & (F.size(differing) > 0), event("file_date", "changed", differing))
+        .when(~stayed & (F.col("batch") > 1), event("file_date", "added", none)),
+        F.when(F.col("following").isNotNull() & ~F.col("next_seen").eqNullSafe(F.col("batch") + 1),
+               event("following", "removed", none))))
+    return beside.select("record_id", F.inline(events)).select(
+        F.lit(feed).alias("feed"), "record_id", "file_date", "change", "changed_columns")
+
+
+def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Length and pace of each car's stints between pit stops, in races with any stop.
+
+    A stop on a lap ends the stint with that lap. Groups are one car's laps
+    in one race, so the exact median stays cheap.
+    """
+    laps = lap_times.groupBy("raceId", "driverId", "lap").agg(F.min("milliseconds").alias("ms"))
+    stops = pit_stops.groupBy("raceId", "driverId").agg(F.collect_set("lap").alias("stops"))
+    earlier = F.size(F.filter(F.coalesce("stops", F.array().cast("array<int>")), lambda s: s < F.col("lap")))
+    return (laps.join(pit_stops.select("raceId").distinct(), "raceId", "left_semi")
+            .join(stops, ["raceId", "driverId"], "left")
+            .groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
+                     (earlier + 1).alias("stint"))
+            .agg(F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), F.count(F.lit(1)).alias("laps"),
+                 F.median("ms").alias("median_lap_ms"), F.min("ms").alias("fastest_lap_ms")))

@@ -302,6 +302,75 @@ def station_name_conflicts(trips: DataFrame) -> DataFrame:
     return per.where(F.col("names") >= 2)
 
 
+def station_directory(trips: DataFrame) -> DataFrame:
+    """One name and position per station id, from every start and end of a ride.
+
+    The name is the most frequent one, trimmed and in NFC form; of equally
+    frequent names, the first in code point order. The position is the exact
+    median of each coordinate. Uses are counted per (id, name, position)
+    first, so a busy station brings only its distinct spellings and readings.
+    """
+    def side(name: str) -> F.Column:
+        return F.struct(F.col(f"{name}_station_id").alias("station_id"), F.col(f"{name}_station_name").alias("name"),
+                        F.col(f"{name}_lat").alias("lat"), F.col(f"{name}_lng").alias("lng"))
+
+    ends = distinct_rides(trips).select(F.inline(F.array(side("start"), side("end"))))
+    seen = (ends.where(F.col("station_id").isNotNull()).groupBy("station_id", "name", "lat", "lng")
+            .agg(F.count(F.lit(1)).alias("n")))
+    stations = seen.groupBy("station_id").agg(
+        F.percentile("lat", 0.5, F.col("n")).alias("lat"), F.percentile("lng", 0.5, F.col("n")).alias("lng"),
+        F.sum("n").alias("uses"))
+    spelled = seen.where(F.col("name").isNotNull()).groupBy("station_id", "name").agg(F.sum("n").alias("n"))
+    names = (spelled.select("station_id", nfc(F.regexp_replace("name", r"^\s+|\s+$", "")).alias("name"), "n")
+             .where(F.col("name") != "").groupBy("station_id", "name").agg(F.sum("n").alias("n"))
+             .groupBy("station_id").agg(F.min(F.struct(-F.col("n"), "name"))["name"].alias("name")))
+    return stations.join(names, "station_id", "left").select("station_id", "name", "lat", "lng", "uses")
+
+
+# --- demand ------------------------------------------------------------------
+
+def station_demand_forecast(trips: DataFrame, history_start: str = EXPORT_MONTH_START,
+                            cut_off: str = "2025-06-24 00:00:00", end: str = EXPORT_MONTH_END,
+                            strength: float = 20.0) -> DataFrame:
+    """Expected departures per station and UTC hour from ``cut_off`` to ``end``, beside the actual ones.
+
+    Learns from rides before ``cut_off`` only. A station's mean hourly
+    departures follow the city's pattern by hour of day, weekdays and weekends
+    apart; each station then bends that pattern towards its own counts, the
+    more the more rides it has (``strength`` is how many rides the city's
+    pattern weighs). Stations without a departure in the history have no rows.
+    """
+    first, now, last = (_utc_micros(t) // 3_600_000_000 for t in (history_start, cut_off, end))
+
+    def with_slot(df: DataFrame) -> DataFrame:
+        weekend = F.pmod(F.floor(F.col("h") / 24) + 4, F.lit(7)).isin(0, 6)  # day 0 was a Thursday
+        return df.withColumn("slot", F.pmod("h", F.lit(24)) + F.when(weekend, 24).otherwise(0))
+
+    rides = distinct_rides(trips.select("ride_id", "start_station_id", "started_at"))
+    hourly = (rides.where(F.col("start_station_id").isNotNull())
+              .groupBy("start_station_id", F.floor(F.unix_seconds("started_at") / 3600).alias("h"))
+              .agg(F.count(F.lit(1)).alias("departures"))
+              .where((F.col("h") >= first) & (F.col("h") < last)))
+    own = (with_slot(hourly.where(F.col("h") < now)).groupBy("start_station_id", "slot")
+           .agg(F.sum("departures").alias("own")))
+    hours = with_slot(trips.sparkSession.range(first, now).toDF("h")).groupBy("slot").agg(
+        F.count(F.lit(1)).alias("hours"))
+    city = own.groupBy("slot").agg(F.sum("own").alias("city"))
+    total = own.select(F.sum("own")).scalar()
+    pattern = hours.join(city, "slot", "left").select(
+        "slot", "hours", (F.coalesce("city", F.lit(0)) / F.col("hours") * (now - first) / total).alias("level"))
+    coming = with_slot(own.groupBy("start_station_id").agg((F.sum("own") / (now - first)).alias("mean"))
+                       .withColumn("h", F.explode(F.sequence(F.lit(now), F.lit(last - 1)))))
+    usual = F.col("mean") * F.coalesce("level", F.lit(1.0))
+    bend = ((F.coalesce("own", F.lit(0)) + strength)
+            / (usual * F.coalesce("hours", F.lit(0)) + strength))
+    return (coming.join(pattern, "slot", "left").join(own, ["start_station_id", "slot"], "left")
+            .join(hourly, ["start_station_id", "h"], "left")
+            .select("start_station_id", F.timestamp_seconds(F.col("h") * 3600).alias("hour_start"),
+                    F.coalesce("departures", F.lit(0)).cast("bigint").alias("departures"),
+                    (usual * bend).alias("predicted")))
+
+
 # --- ride network ------------------------------------------------------------
 
 def station_nodes(trips: DataFrame) -> DataFrame:
@@ -338,15 +407,15 @@ def rider_type_classifier(trips: DataFrame, folds: int = 3) -> DataFrame:
     """Membership probability for every ride, from a model not trained on that ride.
 
     Features describe the ride only: start hour and weekday, duration, bike
-    type, whether it returned to its start, straight-line distance and the
-    start and end coordinates. Never the ride id or the label.
+    type, whether it returned to its start and straight-line distance. Never
+    the ride id or the label.
     """
     rides = distinct_rides(trips).where(F.col("ride_id").isNotNull())
     secs = duration_seconds("started_at", "ended_at")
     feats = rides.select(
         "ride_id",
         (F.col("member_casual") == "member").cast("int").alias("label"),
-        F.hour(F.col("started_at")).alias("hour"),
+        F.pmod(F.floor(F.unix_seconds("started_at") / 3600), F.lit(24)).alias("hour"),
         F.dayofweek(utc_date("started_at")).alias("weekday"),
         F.log1p(F.greatest(secs, F.lit(0))).alias("log_duration"),
         (secs < 0).cast("int").alias("negative"),

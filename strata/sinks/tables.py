@@ -9,8 +9,7 @@ it touches.
 
 Parquet has no transactions: a job assumes one writer per table and
 recovers from a failure by running again. Merges stage their result
-before replacing anything, so a rerun after a failure starts from intact
-tables.
+before replacing anything, and a rerun finishes from the staged copy.
 """
 
 from __future__ import annotations
@@ -141,55 +140,89 @@ def align_to(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*columns)
 
 
+def _mark_used(spark: SparkSession, staged: str) -> None:
+    """Note inside a staged result that the table has it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{staged}/_used")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True).close()
+
+
+def _publish_staged(spark: SparkSession, staged: str, path: str, ddl: str, layout: Layout, whole: bool) -> None:
+    rows = read_table(spark, staged, ddl, layout)
+    if whole:
+        write_overwrite(rows, path, layout)
+    else:
+        overwrite_partitions(rows, path, layout)
+    _mark_used(spark, staged)
+
+
+def _unpublished(spark: SparkSession, staged: str) -> bool:
+    return path_exists(spark, f"{staged}/_SUCCESS") and not path_exists(spark, f"{staged}/_used")
+
+
+def discard_staged(spark: SparkSession, staging_path: str) -> None:
+    """Leave out what a stopped merge had staged; for jobs that build their table anew."""
+    for staged in (staging_path, f"{staging_path}_whole"):
+        if _unpublished(spark, staged):
+            _mark_used(spark, staged)
+
+
 def upsert_by_key(spark: SparkSession, incoming: DataFrame, path: str, ddl: str, keys: list[str],
                   layout: Layout, staging_path: str) -> None:
     """Merge ``incoming`` into the table: replace rows with matching keys, insert the rest.
 
     Only partitions that the merge changes are rewritten: those of the new
-    rows and those holding an old row with a matching key (a row that moves
-    to another partition leaves its old one). Each gets its surviving old
-    rows plus the new ones; an unpartitioned table is rewritten whole. The
-    merged partitions are written to ``staging_path`` first and copied into
-    the table from there, so a failure midway leaves tables that a rerun
-    merges again to the same end. Keys compare NULL-safe.
+    rows and, unless the layout column is one of the keys, those holding an
+    old row with a matching key (a row that moves to another partition leaves
+    its old one). Each gets its surviving old rows plus the new ones; an
+    unpartitioned table is rewritten whole. Keys compare NULL-safe.
+
+    The result is written to ``staging_path`` first and copied into the table
+    from there. A run that stops while copying may leave the table damaged;
+    the next merge first copies the staged result again, so no row is lost.
     """
+    whole_stage = f"{staging_path}_whole"
+    for staged, whole in ((staging_path, False), (whole_stage, True)):
+        if _unpublished(spark, staged):
+            _publish_staged(spark, staged, path, ddl, layout, whole)
+
+    def replace_all(rows: DataFrame) -> None:
+        write_overwrite(rows, whole_stage, layout)
+        _publish_staged(spark, whole_stage, path, ddl, layout, whole=True)
+
     names = [f.name for f in spark.createDataFrame([], ddl).schema.fields]
     incoming = incoming.select(*names)
     part = layout.partition_column
     if not table_exists(spark, path):
-        write_overwrite(incoming, staging_path, layout)
-        write_overwrite(read_table(spark, staging_path, ddl, layout), path, layout)
+        replace_all(incoming)
         return
     stored_ddl = f"{ddl}, {part} INT" if layout.bucket_of else ddl
     existing = spark.read.schema(stored_ddl).parquet(path)
     incoming_keys = incoming.select(*[F.col(k).alias(f"__{k}") for k in keys]).distinct()
-    match = [existing[k].eqNullSafe(incoming_keys[f"__{k}"]) for k in keys]
+
+    def matches(df: DataFrame) -> list[Column]:
+        return [df[k].eqNullSafe(incoming_keys[f"__{k}"]) for k in keys]
+
     if part is None:
-        survivors = existing.join(incoming_keys, on=match, how="left_anti")
-        merged = survivors.select(*names).unionByName(incoming)
-        write_overwrite(merged, staging_path, layout)
-        write_overwrite(read_table(spark, staging_path, ddl, layout), path, layout)
-        return
-    incoming_p = incoming.withColumn(part, layout.bucket_expr()) if layout.bucket_of else incoming
-    moved_from = existing.join(incoming_keys, on=match, how="left_semi").select(part)
-    touched = incoming_p.select(part).unionByName(moved_from).distinct()
-    in_touched = existing.join(touched, on=part, how="left_semi")
-    match_t = [in_touched[k].eqNullSafe(incoming_keys[f"__{k}"]) for k in keys]
-    survivors = in_touched.join(incoming_keys, on=match_t, how="left_anti")
-    merged = survivors.select(*names).unionByName(incoming)
-    write_overwrite(merged, staging_path, layout)
-    staged = read_table(spark, staging_path, ddl, layout)
-    emptied = touched.join(spark.read.schema(stored_ddl).parquet(staging_path).select(part).distinct(),
-                           part, "left_anti")
-    if emptied.isEmpty():
-        overwrite_partitions(staged, path, layout)
+        replace_all(existing.join(incoming_keys, matches(existing), "left_anti").select(*names).unionByName(incoming))
         return
-    # A row moved out of a partition and left it empty: dynamic overwrite
-    # cannot clear a partition it writes no rows to, so rewrite the table.
-    survivors_all = existing.join(incoming_keys, on=match, how="left_anti").select(*names)
-    full_stage = staging_path.rstrip("/") + "_full"
-    write_overwrite(survivors_all.unionByName(incoming), full_stage, layout)
-    write_overwrite(read_table(spark, full_stage, ddl, layout), path, layout)
+    touched = (incoming.withColumn(part, layout.bucket_expr()) if layout.bucket_of else incoming).select(part)
+    stays = (layout.bucket_of or layout.column) in keys
+    if not stays:
+        touched = touched.unionByName(existing.join(incoming_keys, matches(existing), "left_semi").select(part))
+    touched = touched.distinct()
+    in_touched = existing.join(touched, existing[part].eqNullSafe(touched[part]), "left_semi")
+    survivors = in_touched.join(incoming_keys, matches(in_touched), "left_anti")
+    write_overwrite(survivors.select(*names).unionByName(incoming), staging_path, layout)
+    if not stays:
+        # Dynamic overwrite cannot clear a partition that it writes no rows to,
+        # so when a moved row leaves its old one empty, the table is rewritten.
+        staged = spark.read.schema(stored_ddl).parquet(staging_path).select(part).distinct()
+        if not touched.join(staged, touched[part].eqNullSafe(staged[part]), "left_anti").isEmpty():
+            _mark_used(spark, staging_path)
+            replace_all(existing.join(incoming_keys, matches(existing), "left_anti").select(*names)
+                        .unionByName(incoming))
+            return
+    _publish_staged(spark, staging_path, path, ddl, layout, whole=False)
 
 
 def write_parquet(df: DataFrame, path: str, layout: Layout = UNPARTITIONED) -> None:

@@ -2,9 +2,12 @@
 
 import os
 
+import pytest
+
 from strata.jobs.loads import landing_batches
 from strata.operators.quality import reconcile_layers
 from strata.session import TableStore
+from strata.sinks import tables
 from strata.sinks.tables import Layout, overwrite_partitions, read_table, upsert_by_key, write_overwrite
 from strata.sources.feeds import scan_csv_header, scan_json_lines
 
@@ -58,6 +61,24 @@ def test_upsert_bucketed_layout(spark, scratch_dir):
     assert read_table(spark, path, ddl, layout).columns == ["race_id", "driver_id", "pts"]
 
 
+@pytest.mark.parametrize("layout", [Layout(), BY_P])
+def test_merge_stopped_while_replacing_loses_nothing(spark, scratch_dir, monkeypatch, layout):
+    ddl = "k int, v string, p int"
+    path, stage = f"{scratch_dir}/t", f"{scratch_dir}/stage"
+    upsert_by_key(spark, spark.createDataFrame([(1, "a", 1), (2, "b", 1)], ddl), path, ddl, ["k"], layout, stage)
+    batch = spark.createDataFrame([(2, "B", 1)], ddl)
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(tables, "_publish_staged", stop)
+        upsert_by_key(spark, batch, path, ddl, ["k"], layout, stage)
+    write_overwrite(batch.limit(0), path, layout)  # the old rows are gone, the new ones not yet there
+    upsert_by_key(spark, batch, path, ddl, ["k"], layout, stage)
+    assert _rows(read_table(spark, path, ddl, layout)) == [(1, "a", 1), (2, "B", 1)]
+
+
 def test_csv_scan_keeps_text_and_pads(spark, scratch_dir):
     path = os.path.join(scratch_dir, "circuits.csv")
     # Made-up rows for the test: a missing-value marker, a short row and a long row.
