@@ -28,7 +28,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # Words before a value that make it a likely credential.
 SENSITIVE = re.compile(
     r"(?i:passw|passphrase|pwd|secret|token|key|auth|bearer|credential|private|signature|cookie|session)", re.ASCII)
-CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}", re.ASCII)
+RUN = re.compile(r"[A-Za-z0-9+/_=-]+")
+LEAST = 16
+START = re.compile(r"[A-Za-z0-9+/_=-]{%d}" % LEAST)
+DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
+# A candidate starts at most so far behind a sensitive word; it may end anywhere.
 REACH = 48
 AROUND = 256
 # Compressed bytes per character: random hexadecimal digits cost 0.5 and more, seen names far less.
@@ -55,6 +59,14 @@ def novelty(candidate: str, before: str, after: str, identifiers: bytes = IDENTI
     return added / len(candidate)
 
 
+def _is_novel(text: str, start: int, end: int, identifiers: bytes) -> bool:
+    """Whether any part is novel; long candidates are measured in parts, as a dull stretch must not hide a key."""
+    parts = max(1, (end - start) // AROUND)
+    cuts = [start + (end - start) * k // parts for k in range(parts + 1)]
+    return any(novelty(text[a:b], text[max(0, a - AROUND):a], text[b:b + AROUND], identifiers) >= NOVELTY
+               for a, b in zip(cuts, cuts[1:]))
+
+
 def find(text: str | None, identifiers: bytes = IDENTIFIERS) -> list[tuple[str, int, int]]:
     """Spans ``(kind, start, end)`` in code points, by start and then in the order of ``KINDS``."""
     text = text or ""
@@ -63,14 +75,13 @@ def find(text: str | None, identifiers: bytes = IDENTIFIERS) -> list[tuple[str,
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     taken, done = sorted(s[1:] for s in spans), 0
     for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(done, word.end()), word.end() + REACH + AROUND):
-            if m.start() > word.end() + REACH:
-                break
-            done = m.end()
-            if (not any(a < m.end() and m.start() < b for a, b in taken)
-                    and novelty(m[0], text[max(0, m.start() - AROUND):m.start()],
-                                text[m.end():m.end() + AROUND], identifiers) >= NOVELTY):
-                spans.append(("novel", *m.span()))
+        done = max(done, word.end())
+        while first := START.search(text, done, word.end() + REACH + LEAST):
+            start, done = RUN.match(text, first.start()).span()
+            if (DIGIT.search(text, start, done) and LETTER.search(text, start, done)
+                    and not any(a < done and start < b for a, b in taken)
+                    and _is_novel(text, start, done, identifiers)):
+                spans.append(("novel", start, done))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
