@@ -9,7 +9,9 @@ identifiers hold and cost little; random keys cost nearly their full entropy.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from functools import cache
+from itertools import accumulate, groupby
 
 import pandas as pd
 import pyarrow as pa
@@ -34,6 +36,12 @@ START = re.compile(r"[A-Za-z0-9+/_=-]{%d}" % LEAST)
 DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 # A candidate starts at most so far behind a sensitive word; it may end anywhere.
 REACH = 48
+# Between the lines of a wrapped value, which may be quoted, indented or have written-out line breaks.
+BREAK = re.compile(r"""(?:["'\x20\t+]*+(?:\\[nr]|\\?[\r\n]))++["'\x20\t]*+""")
+# Between values that belong together: a line break, or the dot in a signed token.
+NEXT = re.compile(rf"\.|{BREAK.pattern}")
+# After a line that holds nothing else.
+CLOSED = re.compile(r"""["'<]|[\x20\t]*+(?:\\|[\r\n]|\Z)""")
 AROUND = 256
 # Compressed bytes per character: random hexadecimal digits cost 0.5 and more, seen names far less.
 NOVELTY = 0.5
@@ -67,21 +75,53 @@ def _is_novel(text: str, start: int, end: int, identifiers: bytes) -> bool:
                for a, b in zip(cuts, cuts[1:]))
 
 
+def _wrapped(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The line given and those that continue it: of the same width, and then a shorter last one."""
+    lines, width = [(start, end)], end - start
+    while (gap := BREAK.match(text, lines[-1][1])) and (run := RUN.match(text, gap.end())):
+        size = len(run[0])
+        last = size < width and (len(lines) > 1 or run[0].endswith("="))
+        if not (size == width or last) or not CLOSED.match(text, run.end()):
+            break
+        lines.append(run.span())
+        if last:
+            break
+    return lines
+
+
 def find(text: str | None, identifiers: bytes = IDENTIFIERS) -> list[tuple[str, int, int]]:
-    """Spans ``(kind, start, end)`` in code points, by start and then in the order of ``KINDS``."""
+    """Spans ``(kind, start, end)`` in code points, by start and then in the order of ``KINDS``.
+
+    A value wrapped over lines is one span, less what the fixed patterns found of it.
+    """
     text = text or ""
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     taken, done = sorted(s[1:] for s in spans), 0
+    starts, ends = [a for a, _ in taken], [0, *accumulate((b for _, b in taken), max)]
+
+    def is_taken(start, end):
+        return ends[bisect_left(starts, end)] > start
+
     for word in SENSITIVE.finditer(text):
         done = max(done, word.end())
         while first := START.search(text, done, word.end() + REACH + LEAST):
-            start, done = RUN.match(text, first.start()).span()
-            if (DIGIT.search(text, start, done) and LETTER.search(text, start, done)
-                    and not any(a < done and start < b for a, b in taken)
-                    and _is_novel(text, start, done, identifiers)):
-                spans.append(("novel", start, done))
+            at = first.start()
+            while run := START.match(text, at) and RUN.match(text, at):
+                start, done = run.span()
+                if not (DIGIT.search(text, start, done) and LETTER.search(text, start, done)
+                        and (is_taken(start, done) or _is_novel(text, start, done, identifiers))):
+                    break
+                lines = _wrapped(text, start, done)
+                done = lines[-1][1]
+                for covered, part in groupby(lines, lambda line: is_taken(*line)):
+                    if not covered:
+                        part = list(part)
+                        spans.append(("novel", part[0][0], part[-1][1]))
+                if not (gap := NEXT.match(text, done)):
+                    break
+                at = gap.end()
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
