@@ -25,8 +25,9 @@ RADIUS = 11
 BLOCKS = 4
 SHINGLE = 5
 # Items searched in one pass over the documents; a larger benchmark takes more passes.
-ITEMS_PER_PASS = 20_000
-# Longer items are met at every fourth word of a document, from four starts within the item.
+ITEMS_PER_PASS = 10_000
+# Longer items are met at every fourth word of a document, from four starts at either end of the item: a changed
+# word spoils the windows at one end only.
 STEP = 4
 SHORT = 15
 LONGEST = 1 << 14
@@ -37,9 +38,10 @@ NEAR = np.array([sum(1 << b for b in bits) for k in range(RADIUS // BLOCKS + 1)
 def window_of(words: int) -> tuple[int, int]:
     """Word pairs in the windows for an item of so many words, and the step between windows.
 
-    Windows are powers of two that leave room for a cut or changed end of the item.
+    Windows are powers of two that leave room for a cut or changed end of the item. Where a word in the middle may
+    differ, the windows at the two ends share no word.
     """
-    room = words - 1 if words < SHORT else words * 4 // 5 - 3
+    room = words - 1 if words < SHORT else min(words * 4 // 5 - 3, max(16, words // 2 - STEP))
     return min(1 << (room.bit_length() - 1), LONGEST), 1 if words < SHORT else STEP
 
 
@@ -115,7 +117,8 @@ def _search(items: list[tuple[int, str]], least: float):
         for i, passage in enumerate(passages):
             if len(passage) > 1:
                 pairs, step = window_of(len(passage))
-                for at in range(step):
+                last = len(passage) - 1 - pairs
+                for at in {*range(step), *range(last, last - step, -1)}:
                     _, marks = next(fingerprints(passage[at:], step, {pairs}))
                     rows.setdefault((step, pairs), []).append((marks[0], i, at))
         tables = {key: Table.of(found) for key, found in rows.items()}
