@@ -19,22 +19,40 @@ from strata.llm.sentence_pieces import encode_pieces
 from strata.llm.shared_files import working_folder
 
 
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents as ``(row, doc)``, written so that numbers stay; ids may be missing or repeated."""
+    folder = working_folder(spark, "numbered-rows")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def texts_of(rows: DataFrame) -> DataFrame:
+    """Numbered rows as ``(doc_id, text)`` with the row number for an id."""
+    return rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text"))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    rejected = judge_quality(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(spark, docs)
+    rejected = judge_quality(texts_of(rows)).where("not kept").select(F.col("doc_id").alias("row"))
+    return rows.join(rejected, "row", "left_anti").select("doc.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    copies = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the lowest id of each group of near copies."""
+    rows = number_rows(spark, docs)
+    groups = near_duplicate_groups(texts_of(rows)).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("id").isNull(), "id", "row")
+    first = (rows.select("row", F.col("doc.doc_id").alias("id")).join(groups, "row")
+             .groupBy("component_id").agg(F.min_by("row", order).alias("row")))
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    leaks = contaminated(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(spark, docs)
+    leaks = contaminated(texts_of(rows), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
