@@ -19,10 +19,12 @@ def plain(rows, least, top):
         kept = [w for w, n in used[lang].items() if n >= least]
         groups = {s: c for (g, s), c in counts.items() if g == lang}
 
+        whole = sum(groups.values(), Counter())
+        total = {id(c): sum(c[k] for k in kept) + len(kept) for c in (whole, *groups.values())}
+
         def share(c, w):
-            return 1 + 10 ** 9 * (c[w] + 1) // (sum(c[k] for k in kept) + len(kept))
+            return 1 + 10 ** 9 * (c[w] + 1) // total[id(c)]
 
-        whole = sum(groups.values(), Counter())
         for source, c in groups.items():
             pairs = [(s, sum((share(c, w) - share(q, w)) ** 2 // share(q, w) for w in kept))
                      for s, q in groups.items() if s != source]
