@@ -108,7 +108,8 @@ def similarity(one: np.ndarray, other: np.ndarray) -> float:
     return float(common / (len(one) + len(other) - common)) if len(one) + len(other) else 0.0
 
 
-def _search(items: list[tuple[int, str]], least: float):
+def _search(items: list[tuple[int, str]], least: float, drop: bool = False):
+    """Report the passages in each batch of documents or, with ``drop``, return the documents without any."""
     words = words_of(pa.array([text for _, text in items], pa.string()))
     passages = [words.of(i) for i in range(len(items))]
 
@@ -134,6 +135,11 @@ def _search(items: list[tuple[int, str]], least: float):
                     score = similarity(shingles_of(own[start:start + length], SHINGLE), shingles[item])
                     if score >= least and score > best.get((doc, item), (0.0,))[0]:
                         best[doc, item] = (score, start, min(length, len(own) - start))
+                if drop:
+                    clean = np.ones(len(part), bool)
+                    clean[[doc for doc, _ in best]] = False
+                    yield part.filter(pa.array(clean))
+                    continue
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array([d for d, _ in best], pa.int64())),
                      pa.array([items[i][0] for _, i in best], pa.int64()),
@@ -159,6 +165,15 @@ def _windows(texts, tables: dict, most: int = 1 << 16):
                                (lo + at - table.offsets[entry]).tolist())
 
 
+def _item_sets(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """The items in sets of about ``ITEMS_PER_PASS``, one at least."""
+    benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
+    sets = max(1, -(-benchmark.count() // ITEMS_PER_PASS))
+    for k in range(sets):
+        items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(sets)) == k).collect()
+        yield [(r.item_id, r.text) for r in items]
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
     """Documents ``(doc_id, text)`` that hold a passage at least ``least`` similar to an item ``(item_id, text)``.
 
@@ -168,18 +183,25 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> D
     counts as one shingle. Repeated items are reported each; other columns are
     ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
-    passes = -(-benchmark.count() // ITEMS_PER_PASS)
-    found = None
-    for k in range(max(1, passes)):
-        items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, passes))) == k).collect()
-        part = docs.mapInArrow(_search([(r.item_id, r.text) for r in items], least),
+    docs, found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), None
+    for items in _item_sets(benchmark):
+        part = docs.mapInArrow(_search(items, least),
                                "doc_id long, item_id long, start_word long, n_words long, similarity double")
         found = part if found is None else found.unionByName(part)
     return found
 
 
+def without_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` in which :func:`contaminated` finds nothing, with all their columns.
+
+    Each row is judged where it lies: one pass over the documents however many
+    items there are, and no shuffle.
+    """
+    for items in _item_sets(benchmark):
+        docs = docs.mapInArrow(_search(items, least, drop=True), docs.schema)
+    return docs
+
+
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Benchmark passages found in the documents."""
     return contaminated(spark.read.parquet(f"{source_dir}/documents.parquet"),

@@ -132,6 +132,18 @@ def estimate(votes: DataFrame, names: list[str], rounds: int = ROUNDS) -> tuple[
     return good, right
 
 
+def _judged(rows: DataFrame) -> DataFrame:
+    """Add the votes, ``base_failed``, ``quality`` and ``kept`` to rows with features; writes the rows once."""
+    rounds, votes = Rounds(rows.sparkSession, "quality"), rules()
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    voted = rounds.materialise(rows.withColumns(votes | {"base_failed": failed}))
+    names = list(votes)
+    patterns = rounds.materialise(voted.where("not base_failed").groupBy(*names).agg(F.count(F.lit(1)).alias("n")))
+    quality = posterior(names, *estimate(patterns, names))
+    return (voted.withColumn("quality", quality)
+            .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5)))
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Features, base checks and the verdict for every row of ``(doc_id, text)``.
 
@@ -140,15 +152,17 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     the text is more likely good than bad (``quality``). A null text is empty
     and fails. One row per input row; other columns are ignored.
     """
-    rounds, votes = Rounds(docs.sparkSession, "quality"), rules()
-    features = docs.select("doc_id", text_features(F.col("text")).alias("f")).select("doc_id", "f.*")
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    voted = rounds.materialise(features.withColumns(votes | {"base_failed": failed}))
-    names = list(votes)
-    patterns = rounds.materialise(voted.where("not base_failed").groupBy(*names).agg(F.count(F.lit(1)).alias("n")))
-    quality = posterior(names, *estimate(patterns, names))
-    return (voted.withColumn("quality", quality)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5)))
+    return _judged(docs.select("doc_id", text_features(F.col("text")).alias("f")).select("doc_id", "f.*"))
+
+
+def good_texts(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns.
+
+    Each row carries its own verdict, so ids may be missing or repeated and no
+    text is shuffled.
+    """
+    rows = docs.select(F.struct("*").alias("doc"), text_features(F.col("text")).alias("f"))
+    return _judged(rows.select("doc", "f.*")).where("kept").select("doc.*")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
