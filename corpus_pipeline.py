@@ -11,9 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.decontamination import contaminated
+from strata.llm.decontamination import without_passages
 from strata.llm.near_duplicates import near_duplicate_groups
-from strata.llm.quality import judge_quality
+from strata.llm.quality import good_texts
 from strata.llm.secrets import redact
 from strata.llm.sentence_pieces import encode_pieces
 from strata.llm.shared_files import working_folder
@@ -33,9 +33,7 @@ def texts_of(rows: DataFrame) -> DataFrame:
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    rows = number_rows(spark, docs)
-    rejected = judge_quality(texts_of(rows)).where("not kept").select(F.col("doc_id").alias("row"))
-    return rows.join(rejected, "row", "left_anti").select("doc.*")
+    return good_texts(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -50,9 +48,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    rows = number_rows(spark, docs)
-    leaks = contaminated(texts_of(rows), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
-    return rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
+    return without_passages(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
