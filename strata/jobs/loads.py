@@ -7,29 +7,31 @@ with the eight racing feeds in their native formats (see
 * :func:`load_bronze` reads one feed of one batch into its bronze table.
 * :func:`load_racing_batch` takes one batch through every layer and
   replaces all 19 tables with what that batch alone gives.
-* :func:`backfill_batches` loads every batch oldest first into tables that
-  keep history, touching only the partitions each batch changes, and
-  resumes after a stop from the batches already recorded as done.
+* :func:`backfill_batches` loads every batch into tables that keep history,
+  touching only the partitions that the new ones change. It resumes after a
+  stop, and loads a batch again when its files were replaced.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.lineage import stamp_batch, stamp_load_time
-from strata.jobs.racing import BY_SEASON, SILVER_LAYOUTS, changed_ids, affected_seasons
+from strata.jobs.racing import BY_SEASON, SILVER_LAYOUTS, affected_races, seasons_of
 from strata.operators.quality import reconcile_layers as reconcile
 from strata.plans import racing as R
 from strata.session import TableStore
 from strata.sinks.tables import (
     Layout,
+    clear_partitions,
     overwrite_partitions,
     read_table,
+    replace_partitions,
     table_exists,
-    upsert_by_key,
     write_overwrite,
 )
 from strata.sources.feeds import RACING_FEEDS, path_exists, read_files, scan_dated_batch
@@ -42,8 +44,6 @@ BRONZE_LAYOUTS["results"] = Layout(bucket_of="raceId", buckets=64)
 
 DIMENSIONS = ("circuits", "races", "constructors", "drivers")
 FACTS = ("results", "pit_stops", "lap_times", "qualifying")
-DIMENSION_IDS = {"circuits": "circuit_id", "races": "race_id",
-                 "constructors": "constructor_id", "drivers": "driver_id"}
 
 
 def bronze_ddl(feed: str) -> str:
@@ -166,44 +166,60 @@ def _progress_path(store: TableStore) -> str:
     return store.scratch("backfill_progress")
 
 
-def completed_batches(spark: SparkSession, store: TableStore) -> set[str]:
+def landed_files(spark: SparkSession, landing_root: str, file_date: str) -> str:
+    """The files of one batch with size and time each, as one text that changes when the batch is sent again."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{landing_root.rstrip('/')}/{file_date}")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    listed, files = fs.listFiles(folder, True), []
+    while listed.hasNext():
+        file = listed.next()
+        files.append(f"{file.getPath().toUri().getPath()} {file.getLen()} {file.getModificationTime()}")
+    return "\n".join(sorted(files))
+
+
+def completed_batches(spark: SparkSession, store: TableStore) -> tuple[dict[str, str], int]:
+    """What each loaded batch consisted of, and how many runs have loaded any."""
     path = _progress_path(store)
     if not table_exists(spark, path):
-        return set()
-    return {r[0] for r in spark.read.schema("file_date STRING").parquet(path).select("file_date")
-            .distinct().collect()}
+        return {}, 0
+    rows = spark.read.schema("file_date STRING, files STRING, run INT").parquet(path).collect()
+    return {r.file_date: r.files for r in rows}, max((r.run or 0 for r in rows), default=0)
 
 
-def _mark_done(spark: SparkSession, store: TableStore, file_dates: list[str]) -> None:
-    marker = spark.createDataFrame([(d,) for d in file_dates], "file_date STRING").withColumn(
-        "done_at", F.current_timestamp())
+def _mark_done(spark: SparkSession, store: TableStore, files: dict[str, str], run: int) -> None:
+    marker = spark.createDataFrame([(f, run, d) for d, f in files.items()], "files STRING, run INT, file_date STRING")
     overwrite_partitions(marker, _progress_path(store), HISTORY)
 
 
 def backfill_batches(spark: SparkSession, landing_root: str, store: TableStore,
                      data_source: str = "landing") -> DataFrame:
-    """Load every landing batch into tables that keep history, oldest first.
-
-    Batches already recorded as done are skipped, so a stopped run resumes.
-    The pending batches go through in one set-based pass, which gives the
-    same tables as loading them one by one in date order: bronze keeps each
-    batch as its own ``file_date`` partition; a silver dimension takes, per
-    id, the row of the latest loaded batch holding it; silver facts rebuild
-    only the race buckets the pending batches bring rows for, from all
-    history; gold rebuilds only the seasons those batches affect. The
-    batches are recorded as done after gold, and every step is idempotent,
-    so a run stopped anywhere ends, when rerun, with the same tables.
+    """Load every landing batch that is new or was sent again into tables that keep history.
+
+    A batch is known by its files with their sizes and times, so a batch sent
+    again under its old date is loaded anew, and rows that it no longer holds
+    go from every layer. All others are skipped. The pending batches go
+    through in one set-based pass, which gives the same tables as loading them
+    one by one in date order, also when an older batch lands late:
+
+    * bronze keeps each batch as its own ``file_date`` partition;
+    * a silver dimension has, per id, the row of the latest loaded batch;
+    * silver facts rebuild only the race buckets that the pending batches had
+      or have rows for;
+    * gold rebuilds only the seasons of races that any change reaches, found by
+      comparing the new dimensions with the stored ones.
+
+    What has to be rebuilt is noted before the tables that tell it are
+    replaced, and the batches are recorded after gold. So a run that stops
+    anywhere ends, when run again, with the same tables.
 
     Returns one row per (file_date, feed) with the feed's rows in that batch.
     """
-    batches = landing_batches(spark, landing_root)
-    done = completed_batches(spark, store)
-    pending = [b for b in batches if b not in done]
+    done, runs = completed_batches(spark, store)
+    landed = {d: landed_files(spark, landing_root, d) for d in landing_batches(spark, landing_root)}
+    pending = {d: files for d, files in landed.items() if done.get(d) != files}
     if pending:
-        earlier = [b for b in batches if b < pending[0]]
-        _backfill_pending(spark, landing_root, store, pending, earlier[-1] if earlier else None,
-                          data_source)
-        _mark_done(spark, store, pending)
+        _backfill_pending(spark, landing_root, store, sorted(pending), runs + 1, data_source)
+        _mark_done(spark, store, pending, runs + 1)
     return batch_volumes(spark, store)
 
 
@@ -238,61 +254,81 @@ def _pending_rows(spark: SparkSession, landing_root: str, feed: str, pending: li
     return stamp_load_time(df.withColumn("data_source", F.lit(data_source))).withColumn("file_date", folder)
 
 
-def _backfill_pending(spark: SparkSession, landing_root: str, store: TableStore, pending: list[str],
-                      previous: str | None, data_source: str) -> None:
+def _stored(spark: SparkSession, path: str, ddl: str, layout: Layout) -> DataFrame:
+    """The table as read back, or no rows if there is none yet."""
+    return read_table(spark, path, ddl, layout) if table_exists(spark, path) else spark.createDataFrame([], ddl)
+
+
+def _note(rows: DataFrame, path: str) -> DataFrame:
+    """Add rows to what this run has noted, also before a stop, and return all of it."""
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).distinct()
+
+
+def _backfill_pending(spark: SparkSession, landing_root: str, store: TableStore, pending: list[str], run: int,
+                      data_source: str) -> None:
+    def history(feed: str) -> DataFrame:
+        return _stored(spark, store.path("bronze", f"{feed}_history"), _history_ddl(feed), HISTORY)
+
+    def races_of(feed: str) -> DataFrame:
+        return (history(feed).where(F.col("file_date").isin(pending)).select(F.lit(feed).alias("feed"), "raceId")
+                .distinct())
+
+    def fact_races() -> DataFrame:
+        return reduce(DataFrame.unionByName, map(races_of, FACTS))
+
+    notes = store.scratch(f"backfill_notes/run_{run}")
+    _note(fact_races(), f"{notes}_races")
+
     def bronze_step(feed):
         def step():
+            path = store.path("bronze", f"{feed}_history")
             rows = _pending_rows(spark, landing_root, feed, pending, data_source)
-            _write_or_merge_partitions(spark, rows, store.path("bronze", f"{feed}_history"), HISTORY)
+            held = {r[0] for r in history(feed).where(F.col("file_date").isin(pending)).select("file_date")
+                    .distinct().collect()}
+            _write_or_merge_partitions(spark, rows, path, HISTORY)
+            if held:
+                sent = {r[0] for r in rows.select("file_date").distinct().collect()}
+                clear_partitions(spark, path, _history_ddl(feed), HISTORY, sorted(held - sent))
         return step
 
     run_concurrently([bronze_step(feed) for feed in RACING_FEED_NAMES])
-    history = {feed: read_table(spark, store.path("bronze", f"{feed}_history"), _history_ddl(feed),
-                                HISTORY)
-               for feed in RACING_FEED_NAMES}
-    new_rows = {feed: df.where(F.col("file_date").isin(pending)) for feed, df in history.items()}
-    raw_dims = {f: history[f].drop("data_source", "ingestion_date") for f in DIMENSIONS}
+    touched = _note(fact_races(), f"{notes}_races")
 
-    def dimension_step(feed):
-        def step():
-            # Only ids whose snapshot row is new or changed are merged, each
-            # with its row from the latest batch of all that are loaded.
-            raw_id = RACING_FEEDS[feed].id_column
-            path = store.path("silver", feed)
-            rows = history[feed]
-            if previous is not None and table_exists(spark, path):
-                changed = changed_ids(raw_dims[feed], raw_id, pending, previous)
-                rows = rows.join(changed, rows[raw_id].eqNullSafe(changed["id"]), "left_semi")
-            upsert_by_key(spark, R.SILVER_BUILDERS[feed](rows), path, R.SILVER_DDL[feed],
-                          [DIMENSION_IDS[feed]], SILVER_LAYOUTS[feed],
-                          store.scratch(f"backfill_{feed}_staging"))
-        return step
+    before = {f: _stored(spark, store.path("silver", f), R.SILVER_DDL[f], SILVER_LAYOUTS[f]) for f in DIMENSIONS}
+    staged = {f: store.scratch(f"backfill_{f}") for f in DIMENSIONS}
+    run_concurrently([lambda f=f: write_overwrite(R.SILVER_BUILDERS[f](history(f)), staged[f]) for f in DIMENSIONS])
+    after = {f: read_table(spark, staged[f], R.SILVER_DDL[f]) for f in DIMENSIONS}
+    results = touched.where("feed = 'results'").select(F.col("raceId").alias("race_id"))
+    races = affected_races(before, after, history("results"), results)
+    seasons = _note(seasons_of(races, before["races"], after["races"]), f"{notes}_seasons")
 
     def fact_step(feed):
         def step():
-            layout = SILVER_LAYOUTS[feed]
+            layout, path = SILVER_LAYOUTS[feed], store.path("silver", feed)
             bucket = F.pmod(F.coalesce(F.col("raceId"), F.lit(0)), F.lit(layout.buckets))
-            buckets = new_rows[feed].select(bucket.alias("__b")).distinct()
-            scoped = history[feed].join(buckets, bucket == buckets["__b"], "left_semi")
-            _write_or_merge_partitions(spark, R.SILVER_BUILDERS[feed](scoped),
-                                       store.path("silver", feed), layout)
+            buckets = touched.where(F.col("feed") == feed).select(bucket.alias(layout.partition_column)).distinct()
+            own = history(feed).join(buckets, bucket == buckets[layout.partition_column], "left_semi")
+            replace_partitions(R.SILVER_BUILDERS[feed](own), buckets, path, R.SILVER_DDL[feed], layout,
+                               store.scratch(f"backfill_{feed}"))
         return step
 
-    run_concurrently([dimension_step(f) for f in DIMENSIONS] + [fact_step(f) for f in FACTS])
+    run_concurrently([lambda f=f: write_overwrite(after[f], store.path("silver", f), SILVER_LAYOUTS[f])
+                      for f in DIMENSIONS] + [fact_step(f) for f in FACTS])
     silver = {feed: read_table(spark, store.path("silver", feed), R.SILVER_DDL[feed], SILVER_LAYOUTS[feed])
               for feed in RACING_FEED_NAMES}
 
-    seasons = affected_seasons(raw_dims, silver, pending, previous)
-    rr_all = R.race_results(silver["results"], silver["races"], silver["circuits"],
-                            silver["drivers"], silver["constructors"])
-    rr_path = store.path("gold", "race_results")
-    _write_or_merge_partitions(spark, rr_all.join(seasons, "race_year", "left_semi"), rr_path, BY_SEASON)
-    rr = read_table(spark, rr_path, R.RACE_RESULTS_DDL, BY_SEASON).join(seasons, "race_year", "left_semi")
+    def publish(name: str, rows: DataFrame, ddl: str) -> DataFrame:
+        path = store.path("gold", name)
+        replace_partitions(rows, seasons, path, ddl, BY_SEASON, store.scratch(f"backfill_{name}"))
+        return read_table(spark, path, ddl, BY_SEASON).join(seasons, "race_year", "left_semi")
+
+    rr = publish("race_results", R.race_results(
+        silver["results"], silver["races"].join(seasons, "race_year", "left_semi"), silver["circuits"],
+        silver["drivers"], silver["constructors"]), R.RACE_RESULTS_DDL)
     run_concurrently([
-        lambda: _write_or_merge_partitions(spark, R.driver_standings(rr),
-                                           store.path("gold", "driver_standings"), BY_SEASON),
-        lambda: _write_or_merge_partitions(spark, R.constructor_standings(rr),
-                                           store.path("gold", "constructor_standings"), BY_SEASON),
+        lambda: publish("driver_standings", R.driver_standings(rr), R.DRIVER_STANDINGS_DDL),
+        lambda: publish("constructor_standings", R.constructor_standings(rr), R.CONSTRUCTOR_STANDINGS_DDL),
     ])
 
 

@@ -9,9 +9,12 @@ analytics return their result without writing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.iteration import Rounds
 from strata.operators.quality import check_expectations, check_references
 from strata.operators.quality import feed_row_counts as count_feed_rows
 from strata.operators.relational import filter_in_values
@@ -23,6 +26,8 @@ from strata.sinks.tables import (
     overwrite_partitions,
     read_parquet,
     read_table,
+    replace_changed_groups,
+    replace_partitions,
     sql_over_table,
     upsert_by_key,
     write_overwrite,
@@ -214,71 +219,105 @@ def refresh_constructor_standings(spark: SparkSession, source_dir: str) -> DataF
     return refresh_constructor_standings_of(spark, source_dir, latest_results_batch(spark, source_dir))
 
 
+DIMENSION_IDS = {"circuits": "circuit_id", "races": "race_id",
+                 "constructors": "constructor_id", "drivers": "driver_id"}
+
+
+def changed_ids(before: DataFrame, after: DataFrame, id_column: str) -> DataFrame:
+    """Ids whose rows differ between two states of a silver dimension, load times apart."""
+    sides = (after.drop("ingestion_date").withColumn("side", F.lit(1))
+             .unionByName(before.drop("ingestion_date").withColumn("side", F.lit(-1))))
+    rest = sides.groupBy(*[c for c in sides.columns if c != "side"]).agg(F.sum("side").alias("side"))
+    return rest.where("side != 0").select(F.col(id_column).alias("id")).where("id IS NOT NULL").distinct()
+
+
+def affected_races(before: dict[str, DataFrame], after: dict[str, DataFrame], results: DataFrame,
+                   touched: DataFrame) -> DataFrame:
+    """Races whose reporting rows may differ between two states of the silver dimensions.
+
+    Those in ``touched`` (by their own results), those that are new or changed,
+    and those whose circuit, or a driver or team in their ``results`` (raw
+    rows), is. Returns distinct ``race_id``.
+    """
+    ids = {name: changed_ids(before[name], after[name], column) for name, column in DIMENSION_IDS.items()}
+    races = after["races"].select("race_id", "circuit_id")
+    found = [touched.select("race_id"), ids["races"].select(F.col("id").alias("race_id")),
+             races.join(ids["circuits"], F.col("circuit_id") == F.col("id"), "left_semi").select("race_id")]
+    found += [results.join(ids[name], F.col(column) == F.col("id"), "left_semi").select(F.col("raceId").alias("race_id"))
+              for name, column in (("drivers", "driverId"), ("constructors", "constructorId"))]
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
+def seasons_of(races: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Seasons that these races belong to or, before a change, belonged to."""
+    both = before.select("race_id", "race_year").unionByName(after.select("race_id", "race_year"))
+    return both.join(races, "race_id", "left_semi").select("race_year").where("race_year IS NOT NULL").distinct()
+
+
+def _batch_states(spark: SparkSession, source_dir: str):
+    """Per batch, oldest first: all rows up to it, their silver tables, and the races it affects.
+
+    The first batch affects every race, given as None. The affected races are
+    written, as later steps read them several times.
+    """
+    before, rounds = None, Rounds(spark, "affected-races")
+    for row in discover_batches(spark, source_dir).select("file_date").collect():
+        frames = feeds(spark, source_dir, row.file_date)
+        silver, races = silver_frames(frames), None
+        if before is not None:
+            own = frames["results"].where(F.col("file_date") == row.file_date).select(F.col("raceId").alias("race_id"))
+            races = rounds.materialise(affected_races(before, silver, frames["results"], own))
+        yield frames, before, silver, races
+        before = silver
+
+
 def incremental_standings_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build season-partitioned driver standings batch by batch, oldest first.
 
-    Each step recomputes, from the batches up to it, the seasons the batch
-    affects and replaces only those seasons; the first step creates the
-    table. A batch affects the seasons of its own results and also the
-    seasons whose results join to a driver, team, race or circuit row that
-    is new or changed in the batch, since a dimension row may land after the
-    results that use it. So the table after the last batch equals a full
-    recompute.
+    Each step recomputes the seasons that the batch affects, from the batches
+    up to it, and replaces only those; the first step creates the table. A race
+    that moves to another season affects both, and a season left without rows
+    disappears. So after each batch the table equals a full recompute.
     """
     store = store_for(spark, source_dir, "incremental_standings_refresh")
+    checkpoint_dir(spark, store)
     path = store.path("gold", "driver_standings_incremental")
-    batches = [r[0] for r in discover_batches(spark, source_dir).select("file_date").collect()]
-    previous = None
-    for file_date in batches:
-        frames = feeds(spark, source_dir, file_date)
-        silver = silver_frames(frames)
-        seasons = affected_seasons(frames, silver, file_date, previous)
-        standings = R.driver_standings(_season_race_results(frames, silver, seasons))
-        if previous is None:
-            write_overwrite(standings, path, BY_SEASON)
-        else:
-            overwrite_partitions(standings, path, BY_SEASON)
-        previous = file_date
+    for frames, before, silver, races in _batch_states(spark, source_dir):
+        if races is None:
+            write_overwrite(R.driver_standings(race_results_frame(silver)), path, BY_SEASON)
+        elif not races.isEmpty():
+            seasons = Rounds(spark, "seasons").materialise(seasons_of(races, before["races"], silver["races"]))
+            replace_partitions(R.driver_standings(_season_race_results(frames, silver, seasons)), seasons, path,
+                               R.DRIVER_STANDINGS_DDL, BY_SEASON, store.scratch("standings_staging"))
     return read_table(spark, path, R.DRIVER_STANDINGS_DDL, BY_SEASON)
 
 
-def changed_ids(feed: DataFrame, id_column: str, batches: str | list[str], previous: str | None) -> DataFrame:
-    """Ids with a row in ``batches`` that is new or differs from their row in batch ``previous``."""
-    dates = [batches] if isinstance(batches, str) else list(batches)
-    current = feed.where(F.col("file_date").isin(dates)).drop("file_date")
-    if previous is not None:
-        current = current.subtract(feed.where(F.col("file_date") == F.lit(previous)).drop("file_date"))
-    return current.select(F.col(id_column).alias("id")).where(F.col("id").isNotNull()).distinct()
+def incremental_race_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish race results batch by batch into one gold table, oldest first.
 
+    A batch changes the races that it brings results for, and earlier ones
+    whose race, circuit, driver or team row is new or different in it. Of
+    those, each race whose rows really differ is replaced whole; all others
+    keep their stored rows, load time included. After each batch the table
+    equals a full recompute.
+    """
+    store = store_for(spark, source_dir, "incremental_race_results")
+    checkpoint_dir(spark, store)
+    path = store.path("gold", "race_results")
 
-def affected_seasons(frames: dict[str, DataFrame], silver: dict[str, DataFrame],
-                     batches: str | list[str], previous: str | None) -> DataFrame:
-    """Seasons whose standings may change when ``batches`` land after batch ``previous``.
+    def report(silver: dict[str, DataFrame]) -> DataFrame:
+        return R.race_results(silver["results"], silver["races"], silver["circuits"], silver["drivers"],
+                              silver["constructors"], keep_file_date=True)
 
-    Those of the batches' own results, and those whose results join to a
-    driver, team, race or circuit row that is new or changed in them; a race
-    that moved season also changes the season it left.
-    """
-    dates = [batches] if isinstance(batches, str) else list(batches)
-    races = silver["races"].select("race_id", "race_year", "circuit_id")
-    facts = silver["results"].select("race_id", "driver_id", "constructor_id", "file_date").join(
-        races, "race_id", "inner")
-    hits = [facts.where(F.col("file_date").isin(dates))]
-    for column, feed, id_column in (("driver_id", "drivers", "driverId"),
-                                    ("constructor_id", "constructors", "constructorId"),
-                                    ("race_id", "races", "raceId"),
-                                    ("circuit_id", "circuits", "circuitId")):
-        ids = changed_ids(frames[feed], id_column, dates, previous)
-        hits.append(facts.join(ids, facts[column] == ids["id"], "left_semi"))
-    seasons = hits[0].select("race_year")
-    for h in hits[1:]:
-        seasons = seasons.unionByName(h.select("race_year"))
-    if previous is not None:
-        moved = changed_ids(frames["races"], "raceId", dates, previous)
-        before = R.latest_races(frames["races"].where(F.col("file_date") <= F.lit(previous)))
-        seasons = seasons.unionByName(
-            before.join(moved, before["race_id"] == moved["id"], "left_semi").select("race_year"))
-    return seasons.where(F.col("race_year").isNotNull()).distinct()
+    for frames, _, silver, races in _batch_states(spark, source_dir):
+        if races is None:
+            write_overwrite(report(silver), path, BY_RACE)
+        else:
+            own = frames["results"].join(races.withColumnRenamed("race_id", "raceId"), "raceId", "left_semi")
+            replace_changed_groups(report(silver | {"results": R.results_silver(own)}), races, path,
+                                   R.RACE_RESULTS_BATCH_DDL, BY_RACE, store.scratch("race_results_staging"),
+                                   apart_from=["created_date"])
+    return read_table(spark, path, R.RACE_RESULTS_BATCH_DDL, BY_RACE)
 
 
 def season_driver_standings_of(published: DataFrame, season: int) -> DataFrame:

@@ -111,6 +111,58 @@ def overwrite_partitions(df: DataFrame, path: str, layout: Layout) -> None:
      .option("partitionOverwriteMode", "dynamic").save(path))
 
 
+def clear_partitions(spark: SparkSession, path: str, ddl: str, layout: Layout, values: list) -> None:
+    """Leave these partitions without rows; dynamic overwrite only replaces those it has rows for."""
+    part = layout.partition_column
+    empty = spark.createDataFrame([], ddl)
+    for value in values:
+        name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        empty.drop(part).write.mode("overwrite").parquet(f"{path}/{part}={name}")
+
+
+def replace_partitions(df: DataFrame, touched: DataFrame, path: str, ddl: str, layout: Layout,
+                       staging_path: str) -> None:
+    """Replace the partitions listed in ``touched`` with the rows of ``df``; those without rows end up empty.
+
+    ``touched`` has the layout's partition column, ``df`` no rows of other
+    partitions. The rows are written to ``staging_path`` first, so ``df`` may
+    read the table that it replaces a part of. Running again after a stop
+    gives the same table.
+    """
+    spark, part = df.sparkSession, layout.partition_column
+    write_overwrite(df, staging_path)
+    rows = read_table(spark, staging_path, ddl)
+    overwrite_partitions(rows, path, layout)
+    filled = rows.select((layout.bucket_expr() if layout.bucket_of else F.col(part)).alias("filled")).distinct()
+    emptied = touched.select(part).distinct().join(filled, F.col(part).eqNullSafe(F.col("filled")), "left_anti")
+    clear_partitions(spark, path, ddl, layout, [r[0] for r in emptied.collect()])
+
+
+def replace_changed_groups(df: DataFrame, groups: DataFrame, path: str, ddl: str, layout: Layout, staging_path: str,
+                           apart_from: list[str]) -> None:
+    """Bring the groups listed in ``groups`` up to date with ``df``, each replaced whole or not at all.
+
+    A group is all rows with one value of ``layout.bucket_of``. Groups whose
+    rows equal the stored ones, but for the columns ``apart_from``, keep their
+    stored rows; a group without rows in ``df`` disappears.
+    """
+    spark, key, part = df.sparkSession, layout.bucket_of, layout.partition_column
+    write_overwrite(df, f"{staging_path}_new")
+    new = read_table(spark, f"{staging_path}_new", ddl)
+    stored = spark.read.schema(f"{ddl}, {part} INT").parquet(path)
+    content = [c for c in new.columns if c not in apart_from]
+    sides = (new.select(*content, F.lit(1).alias("side"))
+             .unionByName(stored.join(groups, key, "left_semi").select(*content, F.lit(-1).alias("side"))))
+    write_overwrite(sides.groupBy(*content).agg(F.sum("side").alias("side")).where("side != 0").select(key).distinct(),
+                    f"{staging_path}_changed")
+    changed = spark.read.schema(new.select(key).schema).parquet(f"{staging_path}_changed")
+    buckets = changed.select(layout.bucket_expr().alias(part)).distinct()
+    survivors = stored.join(buckets, part, "left_semi").join(changed, key, "left_anti").select(new.columns)
+    if not changed.isEmpty():
+        replace_partitions(survivors.unionByName(new.join(changed, key, "left_semi").select(new.columns)), buckets,
+                           path, ddl, layout, staging_path)
+
+
 def read_table(spark: SparkSession, path: str, ddl: str, layout: Layout = UNPARTITIONED) -> DataFrame:
     """Read a table back by path with its declared schema and column order.
 
