@@ -7,14 +7,18 @@ and return it as read back from there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.lineage import RunContext
 from strata.plans import trips as T
 from strata.session import TableStore, checkpoint_dir, store_for
-from strata.sinks.tables import read_table, write_overwrite
+from strata.sinks.tables import Layout, read_table, replace_partitions, write_overwrite
 from strata.sources.archive import raw_table, table_path
+from strata.sources.feeds import read_trip_export
+from strata.sources.schemas import TRIPS_DDL
 
 # Run identifiers used when a job is started by hand rather than by a scheduler.
 MANUAL_RUN = RunContext(pipeline_id="trips", run_id="manual", task_id="manual",
@@ -77,26 +81,87 @@ def daily_station_performance(spark: SparkSession, source_dir: str) -> DataFrame
                  T.DAILY_STATION_PERFORMANCE_DDL)
 
 
-def load_trips_run(spark: SparkSession, source_dir: str, run: RunContext, store: TableStore) -> DataFrame:
-    """The whole trip job: bronze, silver and both gold tables, each from the table before.
+def load_trip_layers(spark: SparkSession, rows: DataFrame, run: RunContext, store: TableStore) -> dict[str, DataFrame]:
+    """Take export rows through bronze, silver and both gold tables, each from the table before.
 
     A failing step raises, so later steps never run on stale tables.
-    Returns how many rows each written table holds.
     """
-    bronze = load_trips_bronze(spark, source_dir, store, run)
-    silver = load_trips_silver(spark, source_dir, store, run, bronze=bronze)
-    summary = _gold(spark, source_dir, store, "daily_ride_summary", T.daily_ride_summary,
-                    T.DAILY_RIDE_SUMMARY_DDL, silver)
-    stations = _gold(spark, source_dir, store, "daily_station_performance", T.daily_station_performance,
-                     T.DAILY_STATION_PERFORMANCE_DDL, silver)
-    tables = {"trips_bronze": bronze, "trips_silver": silver,
-              "daily_ride_summary": summary, "daily_station_performance": stations}
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
-             for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    path = store.path("bronze", "trips")
+    write_overwrite(T.trips_bronze(rows, run), path)
+    bronze = read_table(spark, path, T.TRIPS_BRONZE_DDL)
+    return {"trips_bronze": bronze} | load_rides(spark, bronze, run, store)
+
+
+def load_rides(spark: SparkSession, bronze: DataFrame, run: RunContext, store: TableStore) -> dict[str, DataFrame]:
+    """Silver trips and both daily gold tables from bronze rows."""
+    silver = load_trips_silver(spark, "", store, run, bronze=bronze)
+    return {"trips_silver": silver,
+            "daily_ride_summary": _gold(spark, "", store, "daily_ride_summary", T.daily_ride_summary,
+                                        T.DAILY_RIDE_SUMMARY_DDL, silver),
+            "daily_station_performance": _gold(spark, "", store, "daily_station_performance",
+                                               T.daily_station_performance, T.DAILY_STATION_PERFORMANCE_DDL, silver)}
+
+
+def load_trips_run(spark: SparkSession, source_dir: str, run: RunContext, store: TableStore) -> DataFrame:
+    """The whole trip job over the export; returns how many rows each written table holds."""
+    tables = load_trip_layers(spark, export(spark, source_dir), run, store)
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
+        for name, df in tables.items()])
+
+
+def load_trips_csv(spark: SparkSession, csv_path: str, store: TableStore, run: RunContext = MANUAL_RUN) -> DataFrame:
+    """The whole trip job from the monthly CSV export; returns bronze trips without run metadata."""
+    return load_trip_layers(spark, read_trip_export(spark, csv_path), run, store)["trips_bronze"].drop("metadata")
+
+
+def load_trips_checked(spark: SparkSession, rows: DataFrame, store: TableStore,
+                       run: RunContext = MANUAL_RUN) -> tuple[DataFrame, dict[str, int]]:
+    """Load export rows with the quality rules enforced.
+
+    Every row gets the names of the rules it breaks and is written once, to the
+    accepted or the quarantined part. Silver and both gold tables come from the
+    accepted rows alone. Returns the quarantined rows with their reasons, and
+    how many rows were accepted, quarantined and breaking each rule, counted
+    while they were written.
+    """
+    path, counts = store.path("bronze", "trips_checked"), Observation("trip rules")
+    judged = T.with_broken_rules(rows)
+    report = [F.count_if(F.size("reasons") == 0).alias("accepted"), F.count_if(F.size("reasons") > 0).alias("quarantined")]
+    report += [F.count_if(F.array_contains("reasons", rule)).alias(rule) for rule in T.TRIP_RULES]
+    write_overwrite(judged.observe(counts, *report).withColumn("accepted", F.size("reasons") == 0), path,
+                    Layout(column="accepted"))
+    checked = spark.read.schema(f"{TRIPS_DDL}, reasons ARRAY<STRING>, accepted BOOLEAN").parquet(path)
+    load_rides(spark, checked.where("accepted").drop("reasons", "accepted"), run, store)
+    return checked.where("NOT accepted").drop("accepted"), counts.get
+
+
+def load_trips_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the export, and return the rows that its quality rules keep out."""
+    return load_trips_checked(spark, trips_frame(spark, source_dir),
+                              store_for(spark, source_dir, "load_trips_with_quarantine"))[0]
+
+
+BY_EXPORT = Layout(column="export")
+
+
+def merge_trip_export(spark: SparkSession, rows: DataFrame, name: str, store: TableStore) -> DataFrame:
+    """Add one export to the daily summaries, or put it in the place of what it held before.
+
+    Of each export only its counts are kept: rides per day, station and
+    duration in whole seconds. They add up to exact sums and percentiles over
+    all exports, so no earlier export is read again. Publishes the daily station
+    performance in the same way and returns the summary of all days.
+    """
+    path, ddl = store.path("silver", "trip_durations"), T.TRIP_DURATIONS_DDL + ", export STRING"
+    counts = T.trip_durations(T.trips_silver(rows, MANUAL_RUN)).withColumn("export", F.lit(name))
+    replace_partitions(counts, spark.createDataFrame([(name,)], "export STRING"), path, ddl, BY_EXPORT,
+                       store.scratch("trip_durations_staging"))
+    durations = read_table(spark, path, ddl, BY_EXPORT)
+    for table, builder in (("daily_trip_summary", T.summary_of_durations),
+                           ("daily_station_performance", T.station_performance_of_durations)):
+        write_overwrite(builder(durations), store.path("gold", table))
+    return spark.read.parquet(store.path("gold", "daily_trip_summary"))
 
 
 def load_trips(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -109,6 +109,72 @@ def daily_station_performance(silver: DataFrame) -> DataFrame:
     )
 
 
+# Rides per day, station and duration: what several exports' summaries are put together from.
+TRIP_DURATIONS_DDL = ("trip_start_date DATE, start_station_name STRING, seconds BIGINT, trips BIGINT, "
+                      "total_trips BIGINT")
+
+
+def trip_durations(silver: DataFrame) -> DataFrame:
+    """Silver trips counted by start day, start station and duration in whole seconds."""
+    return (silver.groupBy("trip_start_date", "start_station_name", _whole_seconds_of("trip_duration_mins").alias("seconds"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.count("ride_id").alias("total_trips")))
+
+
+def _mean_minutes() -> F.Column:
+    timed = F.when(F.col("seconds").isNotNull(), F.col("trips"))
+    return rounded_ratio(F.sum(F.col("seconds") * F.col("trips")), F.sum(timed) * 60).alias("avg_trip_duration_mins")
+
+
+def summary_of_durations(durations: DataFrame) -> DataFrame:
+    """The daily ride summary with the median and 95th percentile, from counted durations.
+
+    The percentile q of n durations is the one at place ceil(q * n).
+    """
+    daily = durations.groupBy("trip_start_date").agg(
+        rounded_ratio(F.max("seconds"), F.lit(60)).alias("max_trip_duration_mins"),
+        rounded_ratio(F.min("seconds"), F.lit(60)).alias("min_trip_duration_mins"),
+        _mean_minutes(), F.sum("total_trips").alias("total_trips"))
+    timed = durations.where("seconds IS NOT NULL").groupBy("trip_start_date", "seconds").agg(F.sum("trips").alias("n"))
+    day = Window.partitionBy("trip_start_date")
+    placed = timed.withColumns({"upto": F.sum("n").over(day.orderBy("seconds")), "all": F.sum("n").over(day)})
+
+    def percentile(percent: int) -> F.Column:
+        return (F.min(F.when(F.col("upto") * 100 >= F.col("all") * percent, F.col("seconds"))) / 60)
+
+    quantiles = placed.groupBy("trip_start_date").agg(percentile(50).alias("median_trip_duration_mins"),
+                                                      percentile(95).alias("p95_trip_duration_mins"))
+    quantiles = quantiles.withColumnRenamed("trip_start_date", "day")
+    return daily.join(quantiles, F.col("trip_start_date").eqNullSafe(F.col("day")), "left").drop("day")
+
+
+def station_performance_of_durations(durations: DataFrame) -> DataFrame:
+    return durations.groupBy("trip_start_date", "start_station_name").agg(
+        _mean_minutes(), F.sum("total_trips").alias("total_trips"))
+
+
+# Rules that keep a ride out of the conformed tables, in alphabetical order.
+TRIP_RULES = ("end_present", "non_negative_duration", "ride_id_once", "ride_id_present")
+
+
+def with_broken_rules(trips: DataFrame) -> DataFrame:
+    """Add ``reasons``, the names of all quality rules that a row breaks.
+
+    Of rows that repeat a ``ride_id`` all but one break ``ride_id_once``. Rows
+    without an id are spread by their other columns, so that they never meet in one task.
+    """
+    copies = Window.partitionBy("ride_id", "spread").orderBy("started_at")
+    broken = {
+        "end_present": F.col("ended_at").isNull(),
+        "non_negative_duration": F.col("ended_at") < F.col("started_at"),
+        "ride_id_once": F.col("ride_id").isNotNull() & (F.col("copy") > 1),
+        "ride_id_present": F.col("ride_id").isNull(),
+    }
+    spread = F.when(F.col("ride_id").isNull(), F.xxhash64(*trips.columns))
+    return (trips.withColumn("spread", spread).withColumn("copy", F.row_number().over(copies))
+            .withColumn("reasons", F.array_compact(F.array(*(F.when(broken[r], F.lit(r)) for r in TRIP_RULES))))
+            .drop("spread", "copy"))
+
+
 # --- rides -------------------------------------------------------------------
 
 def distinct_rides(trips: DataFrame) -> DataFrame:

@@ -120,12 +120,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+# The CSV form of the trip export, for writing and reading. Text is kept to the letter: quotes are doubled, so
+# backslashes mean themselves, and line breaks may stand in quotes. Times carry microseconds and UTC.
+TRIP_CSV = {
+    "header": "true", "multiLine": "true", "lineSep": "\n", "quote": '"', "escape": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC",
+}
+# Nothing between two commas is NULL, a pair of quotes is empty text. The reader tells them apart only if NULL has a
+# mark of its own, which no text may equal; this one is no character.
+_NO_TEXT = "\uffff"
+
+
 def read_trip_export(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    """The trip export with its fixed 13-column schema (CSV with header by default)."""
-    options = {"header": "true"} if fmt == "csv" else {}
+    """The trip export with its fixed 13-column schema (CSV as in ``TRIP_CSV`` by default).
+
+    Quoted line breaks keep a CSV file from being split, so a large export
+    should come as many files.
+    """
     if fmt == "parquet":
         return spark.read.schema(TRIPS_DDL).parquet(path)
-    return read_files(spark, path, fmt, TRIPS_DDL, options)
+    return read_files(spark, path, fmt, TRIPS_DDL, TRIP_CSV | {"nullValue": _NO_TEXT} if fmt == "csv" else {})
 
 
 def with_source_file(df: DataFrame) -> DataFrame:

@@ -112,3 +112,15 @@ def stream_landing_files(spark: SparkSession, landing_root: str, feed: str, targ
     """Append the feed's files not loaded before, from every batch folder, to ``target``."""
     append_stream(landing_file_stream(spark, landing_root, feed, max_files_per_trigger), target, checkpoint,
                   name=f"{feed}_landing")
+
+
+def process_batches(stream: DataFrame, step, checkpoint: str, name: str | None = None) -> None:
+    """Call ``step(rows, batch_id)`` for each micro-batch that has landed.
+
+    A batch whose step did not finish is given again with the same id after a
+    restart, so steps must end the same when repeated.
+    """
+    writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    if name:
+        writer = writer.queryName(name)
+    _await(writer.start())
