@@ -545,6 +545,14 @@ def stint_pace(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.stint_pace(*_rr(spark, source_dir, "lap_times", "pit_stops"))
 
 
+def race_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.race_trace(*_rr(spark, source_dir, "lap_times"))
+
+
+def driver_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.driver_history(*_rr(spark, source_dir, "drivers"))
+
+
 def podium_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.podium_classifier(*_rr(spark, source_dir, "results", "qualifying", "races"))
 

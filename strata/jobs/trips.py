@@ -179,6 +179,8 @@ def _analytic(fn):
 
 hourly_station_departures = _analytic(T.hourly_station_departures)
 station_daily_net_flow = _analytic(T.station_daily_net_flow)
+station_stock_needs = _analytic(T.station_stock_needs)
+bikes_in_use = _analytic(T.bikes_in_use)
 rider_type_daily_split = _analytic(T.rider_type_daily_split)
 rideable_type_mix = _analytic(T.rideable_type_mix)
 top_routes_daily = _analytic(T.top_routes_daily)

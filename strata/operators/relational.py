@@ -15,27 +15,6 @@ from pyspark.sql import functions as F
 
 # --- projections and filters -------------------------------------------------
 
-def project_columns(df: DataFrame, mapping: Mapping[str, str] | Sequence[str]) -> DataFrame:
-    """Keep the listed columns in order, renaming ``source -> target`` where given."""
-    if isinstance(mapping, Mapping):
-        return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-    return df.select(*mapping)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename some columns in one projection; the others pass through."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    return df.drop(*names)
-
-
-def filter_batch(df: DataFrame, file_date: str, column: str = "file_date") -> DataFrame:
-    """Rows of one landing batch, compared as text."""
-    return df.where(F.col(column) == F.lit(file_date))
-
-
 def filter_in_values(df: DataFrame, column: str, values: Iterable) -> DataFrame:
     """Rows whose value is in ``values``; an empty list keeps nothing, NULL never matches."""
     vals = [v for v in dict.fromkeys(values) if v is not None]
@@ -72,36 +51,8 @@ def join_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str, Mapping
     return out
 
 
-def affected_groups(df: DataFrame, touched: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every row of ``df`` whose group (``columns``) appears in ``touched``.
-
-    A semi join, so the touched groups never travel through the driver.
-    """
-    return df.join(touched.select(*columns).distinct(), on=list(columns), how="left_semi")
-
-
 # --- aggregation -------------------------------------------------------------
 
-def group_stats(df: DataFrame, keys: Sequence[str], measure: str, id_column: str) -> DataFrame:
-    """Max, min and mean of a measure and the count of non-NULL ids, per key."""
-    return df.groupBy(*keys).agg(
-        F.max(measure).alias(f"max_{measure}"),
-        F.min(measure).alias(f"min_{measure}"),
-        F.avg(measure).alias(f"avg_{measure}"),
-        F.count(id_column).alias("count"),
-    )
-
-
-def group_sum(df: DataFrame, keys: Sequence[str], measure: str, alias: str | None = None) -> DataFrame:
-    """Sum of a measure as a double per key; NULL when every value is NULL."""
-    return df.groupBy(*keys).agg(F.sum(F.col(measure).cast("double")).alias(alias or f"sum_{measure}"))
-
-
-def group_count_if(df: DataFrame, keys: Sequence[str], condition: Column, alias: str = "count") -> DataFrame:
-    """Rows meeting a condition per key; 0 when none do (NULL counts as not met)."""
-    return df.groupBy(*keys).agg(F.count(F.when(condition, F.lit(1))).alias(alias))
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str | Sequence[Column]) -> DataFrame:
     """One row per key: the row that sorts first by ``order_by`` (descending by default).
 
@@ -113,28 +64,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str | Sequence[
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def dedupe_by_key(df: DataFrame, keys: Sequence[str], keep_highest: str | None = None) -> DataFrame:
-    """One row per key; with ``keep_highest`` the survivor is the row with its largest value."""
-    if keep_highest is None:
-        return df.dropDuplicates(list(keys))
-    return latest_per_key(df, keys, keep_highest)
-
-
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """The distinct values of one column, NULL included, as a DataFrame."""
-    return df.select(column).distinct()
-
-
-def row_count(df: DataFrame) -> DataFrame:
-    """A one-row table holding the row count."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
-def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key values occurring on two or more rows, with how many (NULLs compare equal)."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 1)
-
-
 # --- ranking -----------------------------------------------------------------
 
 def rank_by_score(df: DataFrame, partition: Sequence[str], score_desc: Sequence[str],
@@ -162,17 +91,6 @@ def rank_by_score(df: DataFrame, partition: Sequence[str], score_desc: Sequence[
     return out.select(*[df[c] for c in df.columns], ranked[rank_column])
 
 
-def rank_within_group(df: DataFrame, partition: Sequence[str], order_desc: Sequence[str],
-                      rank_column: str = "rank") -> DataFrame:
-    """``rank()`` over a window: ties share a rank and leave a gap, NULLs last.
-
-    Fine when partitions are small; :func:`rank_by_score` gives the same
-    ranks without putting a whole partition in one task.
-    """
-    w = Window.partitionBy(*partition).orderBy(*[F.col(c).desc_nulls_last() for c in order_desc])
-    return df.withColumn(rank_column, F.rank().over(w))
-
-
 def leaderboard(df: DataFrame, group_keys: Sequence[str], points: str, position: str,
                 season: str = "race_year") -> DataFrame:
     """Season table: total points, wins and rank by points then wins.

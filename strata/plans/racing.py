@@ -764,3 +764,46 @@ def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
                      (earlier + 1).alias("stint"))
             .agg(F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), F.count(F.lit(1)).alias("laps"),
                  F.median("ms").alias("median_lap_ms"), F.min("ms").alias("fastest_lap_ms")))
+
+
+def race_trace(lap_times: DataFrame) -> DataFrame:
+    """Each car's elapsed time after every lap, and its gaps to the leader and to the next car ahead.
+
+    A car's time is known as long as it has all laps from the first one, each
+    with its milliseconds or a readable time text.
+    """
+    laps = lap_times.dropDuplicates(["raceId", "driverId", "lap"]).select(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap",
+        F.coalesce(F.col("milliseconds").cast("bigint"), lap_time_ms("time")).alias("ms"))
+    timed = F.when(F.col("lap") > 0, F.col("ms"))
+    so_far = Window.partitionBy("race_id", "driver_id").orderBy("lap")
+    elapsed = F.when((F.col("lap") > 0) & (F.count(timed).over(so_far) == F.col("lap")), F.sum(timed).over(so_far))
+    lap = Window.partitionBy("race_id", "lap")
+    ahead = lap.orderBy("elapsed_ms").rangeBetween(Window.unboundedPreceding, -1)
+    known = laps.select("race_id", "driver_id", "lap", elapsed.alias("elapsed_ms"))
+    return known.withColumns({
+        "gap_to_leader_ms": F.col("elapsed_ms") - F.min("elapsed_ms").over(lap),
+        "gap_ahead_ms": F.col("elapsed_ms") - F.when(F.col("elapsed_ms").isNotNull(), F.max("elapsed_ms").over(ahead))})
+
+
+def driver_history(drivers: DataFrame) -> DataFrame:
+    """Dated versions of every driver: runs of batches in which nothing about the driver changed.
+
+    ``valid_to`` is the first batch after the run, null while the version
+    lasts. A driver who was missing from a batch starts a new version.
+    """
+    facts = ["driver_ref", "number", "code", "name", "dob", "nationality"]
+    records = drivers.select(
+        F.col("driverId").alias("driver_id"), F.col("driverRef").alias("driver_ref"), "number", "code",
+        flatten_name("name").alias("name"), "dob", "nationality", "file_date").distinct()
+    # One row per batch, so numbering them takes one small task.
+    batches = drivers.select("file_date").distinct().withColumn("batch", F.row_number().over(Window.orderBy("file_date")))
+    own = Window.partitionBy("driver_id").orderBy("batch")
+    now = F.struct("batch", *facts)
+    follows = F.struct((F.lag("batch").over(own) + 1).alias("batch"), *(F.lag(c).over(own).alias(c) for c in facts))
+    runs = (records.join(batches, "file_date").withColumn("starts", (~now.eqNullSafe(follows)).cast("int"))
+            .withColumn("version", F.sum("starts").over(own)))
+    versions = runs.groupBy("driver_id", "version", *facts).agg(
+        F.min("file_date").alias("valid_from"), (F.max("batch") + 1).alias("batch"))
+    return versions.join(batches.withColumnRenamed("file_date", "valid_to"), "batch", "left").select(
+        "driver_id", *facts, "valid_from", "valid_to")

@@ -31,6 +31,7 @@ from strata.functions.columns import (
 )
 from strata.functions.lineage import RunContext, stamp_run_metadata
 from strata.operators.learning import cross_fitted_probability
+from strata.operators.balance import running_extremes
 from strata.operators.graph import component_sizes, connected_components, pagerank
 from strata.operators.relational import rank_by_score
 from strata.sinks.tables import check_schema
@@ -216,6 +217,40 @@ def station_daily_net_flow(trips: DataFrame) -> DataFrame:
     return flows.withColumn("net", F.col("arrivals") - F.col("departures"))
 
 
+def station_stock_needs(trips: DataFrame) -> DataFrame:
+    """Bikes and free docks that each station needs at the start of a day to never run empty or full."""
+    rides = distinct_rides(trips)
+    leave = rides.select(F.col("start_station_id").alias("station_id"), F.col("started_at").alias("at"),
+                         F.lit(-1).alias("change"))
+    arrive = rides.select(F.col("end_station_id").alias("station_id"), F.col("ended_at").alias("at"),
+                          F.lit(1).alias("change"))
+    changes = leave.unionByName(arrive).where("station_id IS NOT NULL AND at IS NOT NULL")
+    days = running_extremes(changes.withColumn("day", utc_date("at")), ["station_id", "day"])
+    return days.select("station_id", "day", (-F.col("lowest")).alias("bikes_needed"),
+                       F.col("highest").alias("docks_needed"), "net")
+
+
+def bikes_in_use(trips: DataFrame) -> DataFrame:
+    """The most bikes on the road at once, and how many on average, in every clock hour (UTC) with any.
+
+    A ride is cut into one piece per hour it touches; it ends just before ``ended_at``.
+    """
+    hour, micros = 3_600_000_000, "unix_micros({})"
+    rides = distinct_rides(trips).where("ended_at > started_at").select(
+        F.expr(micros.format("started_at")).alias("a"), F.expr(micros.format("ended_at")).alias("b"))
+    pieces = (rides.withColumn("hour", F.explode(F.sequence(F.expr(f"a div {hour}"), F.expr(f"(b - 1) div {hour}"))))
+              .select("hour", F.greatest("a", F.col("hour") * hour).alias("a"),
+                      F.least("b", (F.col("hour") + 1) * hour).alias("b")))
+    ends = F.explode(F.array(F.struct(F.col("a").alias("at"), F.lit(1).alias("change")),
+                             F.struct(F.col("b").alias("at"), F.lit(-1).alias("change"))))
+    peaks = running_extremes(pieces.select("hour", ends.alias("e")).select(
+        "hour", F.timestamp_micros("e.at").alias("at"), "e.change"), ["hour"])
+    used = pieces.groupBy("hour").agg(F.sum(F.col("b") - F.col("a")).alias("micros"))
+    return peaks.join(used, "hour").select(
+        F.timestamp_micros(F.col("hour") * hour).alias("hour_start"), F.col("highest").alias("peak_bikes"),
+        (F.col("micros") / hour).alias("mean_bikes"))
+
+
 def rider_type_daily_split(trips: DataFrame) -> DataFrame:
     rides = distinct_rides(trips)
     secs = duration_seconds("started_at", "ended_at")

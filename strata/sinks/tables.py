@@ -181,17 +181,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
-def partition_column_last(df: DataFrame, column: str) -> DataFrame:
-    """Move one column to the end, keeping the others in order."""
-    others = [c for c in df.columns if c != column]
-    return df.select(*others, column)
-
-
-def align_to(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Select ``columns`` by name, so a write never binds by position."""
-    return df.select(*columns)
-
-
 def _mark_used(spark: SparkSession, staged: str) -> None:
     """Note inside a staged result that the table has it."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{staged}/_used")
@@ -294,34 +283,6 @@ def layer_databases(spark: SparkSession, locations: dict[str, str]) -> DataFrame
     return spark.sql("SHOW DATABASES")
 
 
-def replace_rows(df: DataFrame, path: str, layout: Layout = UNPARTITIONED) -> None:
-    """Replace all rows of a table whose schema must stay as it is.
-
-    Creates the table when missing; otherwise fails before writing if the
-    new rows' columns or types differ from the stored ones.
-    """
-    spark = df.sparkSession
-    if table_exists(spark, path):
-        stored = spark.read.parquet(path).schema
-        stored_cols = {f.name: f.dataType for f in stored.fields}
-        new_cols = {f.name: f.dataType for f in df.schema.fields}
-        if layout.partition_column and layout.bucket_of:
-            stored_cols.pop(layout.partition_column, None)
-        if stored_cols != new_cols:
-            raise ValueError(f"schema of {path} would change; use write_overwrite_schema to replace it")
-    write_overwrite(df, path, layout)
-
-
-def write_overwrite_schema(df: DataFrame, path: str, layout: Layout = UNPARTITIONED) -> None:
-    """Replace all rows and the schema."""
-    write_overwrite(df, path, layout)
-
-
-def write_partitioned(df: DataFrame, path: str, column: str) -> None:
-    """Replace the whole table, laid out in folders by ``column``."""
-    write_overwrite(df, path, Layout(column=column))
-
-
 def sql_over_table(df: DataFrame, view: str, season: int | None = None, season_column: str = "race_year") -> DataFrame:
     """SQL over a published table, whole or for one season bound as a parameter."""
     spark = df.sparkSession

@@ -76,29 +76,6 @@ def read_files(spark: SparkSession, path: str | list[str], fmt: str, schema: Str
     return reader.load(path)
 
 
-def scan_csv_header(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """CSV with a header line; columns bind by position to the schema."""
-    return read_files(spark, path, "csv", schema, {"header": "true"})
-
-
-def scan_csv_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A folder of header-less CSV files read as one table."""
-    return read_files(spark, path, "csv", schema, {"header": "false"})
-
-
-def scan_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """One JSON object per line; fields bind by name, nested objects as structs."""
-    return read_files(spark, path, "json", schema)
-
-
-def scan_json_multiline(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Whole-file JSON documents (a top-level array gives a row per element).
-
-    A document cannot be split, so this scan parallelises by file count.
-    """
-    return read_files(spark, path, "json", schema, {"multiLine": "true"})
-
-
 def scan_dated_batch(spark: SparkSession, landing_root: str, file_date: str, feed: str | Feed) -> DataFrame:
     """Read one feed from one dated landing folder only.
 
@@ -141,26 +118,3 @@ def read_trip_export(spark: SparkSession, path: str, fmt: str = "csv") -> DataFr
     if fmt == "parquet":
         return spark.read.schema(TRIPS_DDL).parquet(path)
     return read_files(spark, path, fmt, TRIPS_DDL, TRIP_CSV | {"nullValue": _NO_TEXT} if fmt == "csv" else {})
-
-
-def with_source_file(df: DataFrame) -> DataFrame:
-    """Add ``source_file``, the path of the file each row was read from."""
-    return df.withColumn("source_file", F.col("_metadata.file_path"))
-
-
-def scan_json_nested(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """JSON lines whose nested objects are kept as structs, as the schema declares them."""
-    return scan_json_lines(spark, path, schema)
-
-
-def scan_json_multiline_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A folder of whole-file JSON documents read as one table."""
-    return scan_json_multiline(spark, path, schema)
-
-
-def scan_table(spark: SparkSession, name_or_path: str, schema: StructType | str | None = None) -> DataFrame:
-    """A catalog table by name, or a Parquet table by path (with its declared schema if given)."""
-    if "/" in name_or_path or ":" in name_or_path:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(name_or_path)
-    return spark.table(name_or_path)

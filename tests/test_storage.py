@@ -9,7 +9,7 @@ from strata.operators.quality import reconcile_layers
 from strata.session import TableStore
 from strata.sinks import tables
 from strata.sinks.tables import Layout, overwrite_partitions, read_table, upsert_by_key, write_overwrite
-from strata.sources.feeds import scan_csv_header, scan_json_lines
+from strata.sources.feeds import read_files
 
 BY_P = Layout(column="p")
 
@@ -84,7 +84,7 @@ def test_csv_scan_keeps_text_and_pads(spark, scratch_dir):
     # Made-up rows for the test: a missing-value marker, a short row and a long row.
     with open(path, "w", encoding="utf-8") as f:
         f.write("id,alt,name\n1,\\N,\\N\n2,5\n3,7, padded ,extra\n")
-    got = _rows(scan_csv_header(spark, path, "id int, alt int, name string").fillna("<null>"))
+    got = _rows(read_files(spark, path, "csv", "id int, alt int, name string", {"header": "true"}).fillna("<null>"))
     assert got == [(1, None, "\\N"), (2, 5, "<null>"), (3, 7, " padded ")]
 
 
@@ -94,7 +94,7 @@ def test_json_scan_permissive(spark, scratch_dir):
     with open(path, "w", encoding="utf-8") as f:
         f.write('{"constructorId": 1, "name": "Red"}\n{"constructorId": "7", "name": "Q"}\n'
                 '{"ConstructorId": 3, "name": "W"}\n{broken\n')
-    rows = scan_json_lines(spark, path, "constructorId int, name string").collect()
+    rows = read_files(spark, path, "json", "constructorId int, name string").collect()
     assert sorted(map(tuple, rows), key=str) == sorted([(1, "Red"), (None, "Q"), (None, "W"), (None, None)], key=str)
 
 
