@@ -1,9 +1,11 @@
 """Secrets in texts: fixed patterns, and strings in sensitive places that compression cannot explain.
 
 The second kind is measured with zstandard. A candidate costs the bytes by
-which it lengthens its compressed surroundings, with the compressor primed
-by common identifiers. Names and words repeat what the surroundings and
-identifiers hold and cost little; random keys cost nearly their full entropy.
+which it lengthens the compressed text before it, with the compressor primed
+by the words of common identifiers. Both are cut into words first, so paths,
+addresses and class names repeat what the compressor knows and cost little,
+while random keys, of letters alone too, cost nearly all their characters. A
+key of lower-case letters alone looks like one long word and is not reported.
 """
 
 from __future__ import annotations
@@ -43,15 +45,30 @@ NEXT = re.compile(rf"\.|{BREAK.pattern}")
 # After a line that holds nothing else.
 CLOSED = re.compile(r"""["'<]|[\x20\t]*+(?:\\|[\r\n]|\Z)""")
 AROUND = 256
-# Compressed bytes per character: random hexadecimal digits cost 0.5 and more, seen names far less.
-NOVELTY = 0.5
-# Names that code and settings files are full of.
+# Long candidates are measured in parts of about this length, as a dull stretch must not hide a key.
+MEASURED = 48
+# The words that a name is made of: runs of letters as camel case cuts them, and runs of digits.
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
+# Compressed bytes per character: nearly all random keys cost 0.9 and more, names of known words 0.3 to 0.8.
+NOVELTY = 0.9
+# Random letters and digits break into words of two or three characters; long words are names in any language.
+LONG_WORDS = 6
+# Words that names in code, settings and addresses are made of.
 IDENTIFIERS = (
-    "access_token refresh_token client_secret client_id api_key private_key public_key secret_key session_id "
-    "authorization bearer password username credentials connection_string database hostname endpoint "
-    "certificate signature environment configuration application production development localhost "
-    "getToken setPassword authenticate encrypt decrypt function return import export const string "
-    "integer boolean default example placeholder your_api_key_here changeme undefined null true false").encode()
+    "access account action address admin api application array article async attribute auth authenticate "
+    "authorization bearer block bucket buffer build button cache calendar certificate change channel class client "
+    "cloud color column command component config configuration connection constant container content context "
+    "control controller cookie count create credential current custom customer data database date debug default "
+    "delete development device dialog directory document domain download editor element email enable endpoint "
+    "environment error event example exception export expression field file filter folder format frame function "
+    "global group handler header history home host html http image import index info input install instance "
+    "integer interface internal item json key label language link list local location log manager master member "
+    "memory menu message method metric mobile model module name network node notification number option order "
+    "package page panel password path payment permission platform post primary private process production project "
+    "property proxy public query queue read record reference refresh register release request reset resource "
+    "response result role root route screen script search secret section security select server service session "
+    "set size source status storage string system table target task template test text time title token "
+    "transaction type update upload user valid value version view web window write").encode()
 
 
 @cache
@@ -60,18 +77,23 @@ def _packer(identifiers: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=9, dict_data=primed, write_content_size=False, write_checksum=False)
 
 
-def novelty(candidate: str, before: str, after: str, identifiers: bytes = IDENTIFIERS) -> float:
-    """Compressed bytes that each character of the candidate adds to its surroundings."""
-    packer, around = _packer(identifiers), (before + after).encode()
-    added = len(packer.compress(around + candidate.encode())) - len(packer.compress(around))
+def _words(text: str) -> str:
+    return " ".join(WORD.findall(text)).lower()
+
+
+def novelty(candidate: str, before: str, identifiers: bytes = IDENTIFIERS) -> float:
+    """Compressed bytes that each character of the candidate adds to the text before it, both cut into words."""
+    packer, around = _packer(identifiers), _words(before).encode()
+    added = len(packer.compress(around + b" " + _words(candidate).encode())) - len(packer.compress(around))
     return added / len(candidate)
 
 
-def _is_novel(text: str, start: int, end: int, identifiers: bytes) -> bool:
-    """Whether any part is novel; long candidates are measured in parts, as a dull stretch must not hide a key."""
-    parts = max(1, (end - start) // AROUND)
+def _is_novel(text: str, start: int, end: int, before: str, identifiers: bytes) -> bool:
+    """Whether any part of the candidate is made of short words that the text before and identifiers don't explain."""
+    parts = max(1, (end - start) // MEASURED)
     cuts = [start + (end - start) * k // parts for k in range(parts + 1)]
-    return any(novelty(text[a:b], text[max(0, a - AROUND):a], text[b:b + AROUND], identifiers) >= NOVELTY
+    return any(b - a < LONG_WORDS * len(WORD.findall(text, a, b))
+               and novelty(text[a:b], before, identifiers) >= NOVELTY
                for a, b in zip(cuts, cuts[1:]))
 
 
@@ -108,10 +130,12 @@ def find(text: str | None, identifiers: bytes = IDENTIFIERS) -> list[tuple[str,
         done = max(done, word.end())
         while first := START.search(text, done, word.end() + REACH + LEAST):
             at = first.start()
+            # Parts of one value are all measured against what stands before it, not against each other.
+            before = text[max(0, at - AROUND):at]
             while run := START.match(text, at) and RUN.match(text, at):
                 start, done = run.span()
-                if not (DIGIT.search(text, start, done) and LETTER.search(text, start, done)
-                        and (is_taken(start, done) or _is_novel(text, start, done, identifiers))):
+                known = DIGIT.search(text, start, done) and is_taken(start, done)
+                if not (LETTER.search(text, start, done) and (known or _is_novel(text, start, done, before, identifiers))):
                     break
                 lines = _wrapped(text, start, done)
                 done = lines[-1][1]

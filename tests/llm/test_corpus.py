@@ -26,6 +26,18 @@ def test_shards_are_even_and_gapless(odd, empty, scratch_dir):
     assert all(sorted(r.slot for r in rows if r.shard == s) == list(range(n))
                for s, n in Counter(r.shard for r in rows).items())
     assert Counter(r.text for r in rows) == Counter(r.text for r in odd.collect())
+    assert write_shards(empty, f"{scratch_dir}/b", ["source", "n_chars"], 4).count() == 0
+
+
+def test_repeated_rows_and_like_named_columns(spark, scratch_dir):
+    rows = [(7, "same text", "s", 1, 2, 3)] * 20 + [(k, f"text {k}", f"long common prefix {k % 8}", 1, 2, 3) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, shift int, rank int, task int")
+    written = write_shards(docs, f"{scratch_dir}/a", ["source", "shift"], 24)
+    got = written.collect()
+    assert set(Counter(r.shard for r in got).values()) == {2, 3} and len({r.shard for r in got}) == 24
+    assert Counter(tuple(r[c] for c in docs.columns) for r in got) == Counter(rows)
+    # Sources lie apart although they begin alike: hardly any shard holds two of them.
+    assert sum(len({r.source for r in got if r.shard == s}) for s in range(24)) <= 24 + 8
 
 
 def test_archives_round_trip(spark, scratch_dir):
