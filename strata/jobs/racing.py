@@ -493,23 +493,21 @@ def discover_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 def layer_parquet_export(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Write every silver table and the three gold tables as plain Parquet folders under ``root``.
 
-    Folders are read back by path alone with their declared schemas; the
-    driver standings come back as the result. Without ``root`` they go to
-    the job's own store.
+    Each gold table is built from the folders written before it, read back by
+    path alone with their declared schemas. The driver standings come back as
+    the result. Without ``root`` the folders go to the job's own store.
     """
-    root = f"{(root or store_for(spark, source_dir, 'layer_parquet_export').layer_path('export')).rstrip('/')}/"
-    silver = silver_frames(feeds(spark, source_dir))
-    for name, df in silver.items():
-        write_parquet(df, f"{root}silver_{name}", SILVER_LAYOUTS[name])
-    rr = race_results_frame(silver)
-    gold = {
-        "race_results": (rr, R.RACE_RESULTS_DDL),
-        "driver_standings": (R.driver_standings(rr), R.DRIVER_STANDINGS_DDL),
-        "constructor_standings": (R.constructor_standings(rr), R.CONSTRUCTOR_STANDINGS_DDL),
-    }
-    for name, (df, _ddl) in gold.items():
-        write_parquet(df, f"{root}gold_{name}", BY_SEASON)
-    return read_parquet(spark, f"{root}gold_driver_standings", R.DRIVER_STANDINGS_DDL, BY_SEASON)
+    root = (root or store_for(spark, source_dir, "layer_parquet_export").layer_path("export")).rstrip("/")
+
+    def export(name: str, df: DataFrame, ddl: str, layout: Layout) -> DataFrame:
+        write_parquet(df, f"{root}/{name}", layout)
+        return read_parquet(spark, f"{root}/{name}", ddl, layout)
+
+    silver = {name: export(f"silver_{name}", df, R.SILVER_DDL[name], SILVER_LAYOUTS[name])
+              for name, df in silver_frames(feeds(spark, source_dir)).items()}
+    results = export("gold_race_results", race_results_frame(silver), R.RACE_RESULTS_DDL, BY_SEASON)
+    export("gold_constructor_standings", R.constructor_standings(results), R.CONSTRUCTOR_STANDINGS_DDL, BY_SEASON)
+    return export("gold_driver_standings", R.driver_standings(results), R.DRIVER_STANDINGS_DDL, BY_SEASON)
 
 
 def layer_databases(spark: SparkSession, source_dir: str) -> DataFrame:
