@@ -94,8 +94,7 @@ def compare(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndar
 
 def _compare_block(one: pa.Table, other: pa.Table) -> pa.Table:
     def counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        terms = table.column("terms").combine_chunks().flatten()
-        return tuple(np.asarray(terms.field(k), dtype=np.int64) for k in range(2))
+        return tuple(np.asarray(table.column(c).combine_chunks().flatten(), dtype=np.int64) for c in ("ids", "counts"))
 
     row = one.select([*PAIR, "total", "width"]).to_pylist()[0]
     found = compare(counts(one), counts(other), (row["total"], other.column("total")[0].as_py()), row["width"])
@@ -143,15 +142,18 @@ def source_divergence(docs: DataFrame, least: int = 3, top: int = 200) -> DataFr
         sources.select("lang", F.col("source").alias("other"), F.col("total").alias("other_total")), "lang").where(
         "one < other")
     pairs = pairs.join(kept.groupBy("lang", block).agg(F.count(F.lit(1)).alias("width")), "lang", "left")
+    # Two plain arrays take a third of the room that an array of structs does, and each is sent to every pair.
     arrays = rounds.materialise(counts.groupBy("lang", "source", block).agg(
-        F.sort_array(F.collect_list(F.struct("place", "n"))).alias("terms")))
+        F.sort_array(F.collect_list(F.struct("place", "n"))).alias("terms")).select(
+        "lang", "source", "block", F.transform("terms", lambda t: (t["place"] % BLOCK).cast("int")).alias("ids"),
+        F.transform("terms", lambda t: t["n"]).alias("counts")))
 
     def side(name: str) -> DataFrame:
         own = arrays.withColumnRenamed("source", name)
         return (pairs.where("width is not null").join(own, ["lang", name, "block"], "left")
                 .select(*(F.col(c).alias(c) for c in (*PAIR, "width")), F.col(f"{name}_total").alias("total"),
-                        F.coalesce("terms", F.expr("cast(array() as array<struct<place: long, n: long>>)"))
-                        .alias("terms")).groupBy(*PAIR))
+                        F.coalesce("ids", F.expr("cast(array() AS array<int>)")).alias("ids"),
+                        F.coalesce("counts", F.expr("cast(array() AS array<long>)")).alias("counts")).groupBy(*PAIR))
 
     priced = side("one").cogroup(side("other")).applyInArrow(
         _compare_block, "lang string, source string, item string, value long")
