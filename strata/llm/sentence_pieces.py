@@ -2,8 +2,9 @@
 
 No piece of the vocabulary runs from a word into the space after it, so a
 text splits before each gap into stretches that encode independently. Each
-distinct stretch is encoded once per process by the library; texts, however
-long, are joined from them.
+distinct stretch is encoded once per process by a search for the one path of
+pieces that fit together, long stretches chunk by chunk (see ``piece_paths``);
+texts, however long, are joined from them. The library only decodes.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from strata.llm.piece_paths import PiecePaths
 from strata.llm.pieces import remembered
 from strata.llm.words import slices
 
@@ -32,21 +34,21 @@ def _library(model: str) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=model)
 
 
+@cache
+def _paths(model: str) -> PiecePaths:
+    return PiecePaths(_library(model))
+
+
 def _encode(model: str):
     def encode(batches):
-        library = _library(model)
+        paths = _paths(model)
         for batch in batches:
             for part in slices(batch, "text", 4 << 20):
-                # The library puts a space before a text; it does the same for each stretch, in place of its own.
+                # The model puts a space before a text.
                 found = [STRETCH.findall(f" {text}") if text else [] for text in part.column("text").to_pylist()]
                 known = remembered("pieces", model)
-                # A lone gap ends a text; without its space it would be an empty text, which has no pieces.
-                known.update(dict.fromkeys((" ", GAP), np.array([library.piece_to_id(GAP)], np.int32).tobytes()))
-                new = list(set().union(*found).difference(known))
-                for k in range(0, len(new), 10_000):
-                    some = new[k:k + 10_000]
-                    ids = library.encode([s[1:] for s in some], num_threads=1)
-                    known.update(zip(some, (np.array(i, np.int32).tobytes() for i in ids)))
+                for stretch in set().union(*found).difference(known):
+                    known[stretch] = np.array(paths.encode(stretch.replace(" ", GAP)), np.int32).tobytes()
                 texts = [b"".join(map(known.__getitem__, stretches)) for stretches in found]
                 bounds = np.cumsum([0, *(len(t) // 4 for t in texts)]).astype(np.int32)
                 values = pa.array(np.frombuffer(b"".join(texts), np.int32))

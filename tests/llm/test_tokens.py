@@ -7,6 +7,7 @@ import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from strata.llm.piece_paths import PiecePaths, combine
 from strata.llm.sentence_pieces import decode_pieces, encode_pieces
 from strata.llm.token_counts import count_tokens
 from strata.llm.token_files import read_token_index, write_token_files
@@ -36,3 +37,24 @@ def test_pieces_match_the_library_and_come_back(odd, empty, tokenizers):
         assert r.ids == library.encode(r.text or "")
         assert r.decoded == (r.text or "").replace("▁", " ")
     assert encode_pieces(empty, path).count() == 0
+
+
+def test_paths_joined_from_chunks_match_the_library(tokenizers):
+    library = SentencePieceProcessor(model_file=os.path.join(tokenizers, "piece_bpe_32k.model"))
+    paths, rng = PiecePaths(library), np.random.default_rng(5)
+    pieces = [text.strip("▁") for text in paths.order]
+    long = "".join(pieces[k] for k in rng.integers(0, len(pieces), 5000))
+    texts = [long, "x" * 5000, " " * 2000 + "end", "".join(rng.choice(list("ab"), 5000)), "é中🙂\x00a" * 500]
+    for text in texts:
+        assert paths.encode("▁" + text.replace(" ", "▁"), 100) == library.encode(text)
+    words = " ".join(pieces[k] for k in rng.integers(0, len(pieces), 200_000))
+    assert len(words) > 1_000_000
+    assert paths.encode("▁" + words.replace(" ", "▁"), 1 << 16) == library.encode(words)
+
+
+def test_products_of_chunk_matrices_can_be_grouped_anyhow(tokenizers):
+    paths = PiecePaths(SentencePieceProcessor(model_file=os.path.join(tokenizers, "piece_bpe_32k.model")))
+    text = "▁internationalisationofunbrokentext" * 6
+    a, b, c = (paths.transfer(text, *ends) for ends in ((0, 70), (70, 140), (140, len(text))))
+    assert (combine(combine(a, b), c) == combine(a, combine(b, c))).all()
+    assert combine(combine(a, b), c).max() == len(paths.trace(text))
