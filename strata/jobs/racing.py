@@ -527,6 +527,11 @@ def driver_elo_ratings_by_season(spark: SparkSession, source_dir: str) -> DataFr
     return R.driver_elo_ratings_by_season(*_rr(spark, source_dir, "results", "races"))
 
 
+def driver_and_car_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint_dir(spark, store_for(spark, source_dir, "driver_and_car_ratings"))
+    return R.driver_and_car_ratings(*_rr(spark, source_dir, "results", "races"))
+
+
 def standings_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.standings_history(*_rr(spark, source_dir, "results", "races"))
 

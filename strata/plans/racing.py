@@ -676,6 +676,28 @@ def driver_elo_ratings_by_season(results: DataFrame, races: DataFrame) -> DataFr
                                        F.col("events_rated").alias("races_rated"))
 
 
+def driver_and_car_ratings(results: DataFrame, races: DataFrame) -> DataFrame:
+    """What each driver adds to a result and what their cars add, as shares of the field beaten.
+
+    A car is a team's entry of one season. 0.5 is an average driver or car.
+    """
+    from strata.operators.ratings import shared_credit
+
+    race = Window.partitionBy("race_id")
+    beaten = F.rank().over(race.orderBy(F.desc("position_order"))) - 1
+    level = F.count(F.lit(1)).over(Window.partitionBy("race_id", "position_order")) - 1
+    scored = (results_with_races(results, races).withColumn("field", F.count(F.lit(1)).over(race))
+              .where(F.col("field") >= 2)
+              .select("driver_id", F.struct("race_year", "constructor_id").alias("team_id"),
+                      ((beaten + level / 2) / (F.col("field") - 1)).alias("score")))
+    credit = shared_credit(scored.select(F.col("driver_id").alias("player_id"), "team_id", F.col("score") - 0.5)
+                           .toDF("player_id", "team_id", "score"))
+    means = scored.groupBy("driver_id").agg(F.avg("score").alias("mean_score"))
+    return credit.withColumnRenamed("player_id", "driver_id").join(means, "driver_id").select(
+        "driver_id", F.col("entries").alias("results"), (F.col("effect") + 0.5).alias("driver_rating"),
+        (F.col("team_effect") + 0.5).alias("car_rating"), "mean_score")
+
+
 def standings_history(results: DataFrame, races: DataFrame) -> DataFrame:
     """Every driver's points, wins and rank after each round of a season.
 

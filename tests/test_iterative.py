@@ -116,6 +116,32 @@ def test_driver_elo_on_archive(spark, data_root):
         assert abs(got[p][0] - want[p]) < 1e-6 and got[p][1] == want_rated[p]
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_driver_and_car_ratings_solve_the_least_squares(spark, data_root, folder):
+    source = os.path.join(data_root, folder)
+    res = pd.read_parquet(os.path.join(source, "results.parquet"))
+    races = pd.read_parquet(os.path.join(source, "races.parquet"))
+    res = res.sort_values("resultId").groupby(["raceId", "driverId"]).tail(1)
+    res = res.merge(races.sort_values("file_date").groupby("raceId").tail(1)[["raceId", "year"]], on="raceId")
+    res["n"] = res.groupby("raceId").raceId.transform("size")
+    res = res[res.n >= 2]
+    place = res.groupby("raceId").positionOrder
+    res["score"] = (res.n - (place.rank(method="average"))) / (res.n - 1)
+    driver, drivers = pd.factorize(res.driverId)
+    car, cars = pd.factorize(pd.MultiIndex.from_frame(res[["year", "constructorId"]]))
+    design = np.zeros((len(res), len(drivers) + len(cars)))
+    design[np.arange(len(res)), driver] = 1
+    design[np.arange(len(res)), len(drivers) + car] = 1
+    effects = np.linalg.solve(design.T @ design + np.eye(design.shape[1]), design.T @ (res.score.to_numpy() - 0.5))
+    res["car"] = effects[len(drivers) + car]
+    want = res.groupby("driverId").agg(n=("score", "size"), car=("car", "mean"), mean=("score", "mean"))
+    got = {r.driver_id: r[1:] for r in racing.driver_and_car_ratings(spark, source).collect()}
+    assert set(got) == set(drivers)
+    for k, d in enumerate(drivers):
+        row = want.loc[d]
+        assert got[d] == pytest.approx((row.n, 0.5 + effects[k], 0.5 + row.car, row["mean"]), abs=2e-5)
+
+
 def test_trip_duration_quantiles_rank_error(spark, data_root):
     source = os.path.join(data_root, "sf0.01")
     t = pd.read_parquet(os.path.join(source, "trips.parquet"))
