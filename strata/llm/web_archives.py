@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -23,12 +24,16 @@ SCHEMA = ("page_id long, url string, html string, record_type string, refers_to
           "payload_bytes long, payload_digest string")
 
 
-def record(page: int | None, url: str | None, payload: bytes, first: int | None) -> bytes:
-    """One record as a gzip member of its own; ``first`` is the page that holds an equal payload."""
+def record(page: int | None, url: str | None, payload: bytes, first: int | None, written: datetime, row: str) -> bytes:
+    """One record as a gzip member of its own; ``first`` is the page that holds an equal payload.
+
+    A page without id is known by its ``row`` instead.
+    """
     block = HTTP if first is not None else HTTP + payload
     headers = {
         "WARC-Type": "response" if first is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{'' if page is None else page}>",
+        "WARC-Record-ID": f"<urn:row:{row}>" if page is None else f"<urn:page:{page}>",
+        "WARC-Date": written.strftime("%Y-%m-%dT%H:%M:%SZ"),
         "WARC-Target-URI": None if url is None else url.replace("\r", "%0D").replace("\n", "%0A"),
         "WARC-Refers-To": None if first is None else f"<urn:page:{first}>",
         "WARC-Profile": None if first is None
@@ -68,8 +73,8 @@ def records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _page(urn: str | None) -> int | None:
-    number = (urn or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    kind, _, number = (urn or "").strip("<>").rpartition(":")
+    return int(number) if kind == "urn:page" else None
 
 
 def parse(headers: dict[str, str], block: bytes) -> dict:
@@ -86,12 +91,14 @@ def parse(headers: dict[str, str], block: bytes) -> dict:
 
 def _write(folder: str):
     def write(batches):
-        path, count = f"{folder}/pages-{TaskContext.get().partitionId():06d}.warc.gz", 0
+        task, count, now = f"{TaskContext.get().partitionId():06d}", 0, datetime.now(timezone.utc)
+        path = f"{folder}/pages-{task}.warc.gz"
         with new_file(path) as out:
             for batch in batches:
                 for part in slices(batch, "html"):
-                    for page in part.to_pylist():
-                        out.write(record(page["page_id"], page["url"], (page["html"] or "").encode(), page["first"]))
+                    for k, page in enumerate(part.to_pylist(), count):
+                        out.write(record(page["page_id"], page["url"], (page["html"] or "").encode(), page["first"],
+                                         now, f"{task}-{k}"))
                     count += len(part)
         yield pa.RecordBatch.from_pylist([{"file": path, "records": count}])
     return write
@@ -119,7 +126,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     Of pages with equal payloads of at least ``SHORTEST_SHARED`` bytes the
     smallest ``page_id`` holds the payload and the others refer to it. A null
-    html is an empty payload. A page without id is stored in full and never
+    html is an empty payload. Records are dated by the time of writing, as pages
+    carry none. A page without id is stored in full and never
     referred to; rows that share the smallest id all hold the payload. Other
     columns are ignored.
     """

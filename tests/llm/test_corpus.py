@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import Counter
+from datetime import datetime
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from strata.llm.curve_shards import hilbert_index, write_shards
 from strata.llm.language_model import score_texts, train
 from strata.llm.quality import judge_quality
-from strata.llm.web_archives import read_archives, write_archives
+from strata.llm.web_archives import read_archives, records, write_archives
 from tests.llm.conftest import passage
 
 
@@ -54,6 +55,17 @@ def test_archives_round_trip(spark, scratch_dir):
     assert read_archives(write_archives(pages.where("false"), f"{scratch_dir}/b")).count() == 0
 
 
+def test_archive_records_have_a_date_and_an_id_of_their_own(spark, scratch_dir):
+    pages = spark.createDataFrame([(None, "u", "a"), (None, "u", "b"), (7, None, "c")],
+                                  "page_id long, url string, html string")
+    heads = []
+    for row in write_archives(pages, f"{scratch_dir}/c").collect():
+        with open(row.file.removeprefix("file:"), "rb") as file:
+            heads += [headers for headers, _ in records(file)]
+    assert len({h["WARC-Record-ID"] for h in heads}) == 3
+    assert all(datetime.strptime(h["WARC-Date"], "%Y-%m-%dT%H:%M:%SZ") for h in heads)
+
+
 def test_model_is_normalised_and_learns(spark, odd):
     pairs = np.zeros((4, 4))
     pairs[[1, 2, 3], [2, 3, 1]] = 1000
