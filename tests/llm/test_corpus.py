@@ -1,6 +1,8 @@
 """Shards, archives, language model and quality on odd rows and small tables."""
 
 import hashlib
+import math
+import re
 from collections import Counter
 from datetime import datetime
 
@@ -8,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from strata.llm.curve_shards import hilbert_index, write_shards
-from strata.llm.language_model import score_texts, train
+from strata.llm.language_model import score_texts, train, vocabulary_of
 from strata.llm.quality import judge_quality
 from strata.llm.web_archives import read_archives, records, write_archives
 from tests.llm.conftest import passage
@@ -70,7 +72,8 @@ def test_model_is_normalised_and_learns(spark, odd):
     pairs = np.zeros((4, 4))
     pairs[[1, 2, 3], [2, 3, 1]] = 1000
     model = train(pairs)
-    assert np.allclose(np.exp(model).sum(axis=1), 1) and model[1, 2] > np.log(0.7)
+    logs = model.leads @ model.vectors.T + model.bias - model.log_sums(np.arange(4))[:, None]
+    assert np.allclose(np.exp(logs).sum(axis=1), 1) and logs[1, 2] > np.log(0.7)
     rows = [(k, " ".join(["tick tock"] * 30) + f" {passage(k, 5)}") for k in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     total = score_texts(docs, F.col("doc_id") % 5 != 2).where("not training").agg(F.sum("score"), F.sum("base_score"))
@@ -79,6 +82,33 @@ def test_model_is_normalised_and_learns(spark, odd):
     assert score_texts(odd, F.col("doc_id") > 3).count() == odd.count()
 
 
+def test_counts_and_base_scores_equal_plain_ones(spark, odd):
+    def tokens(text):
+        lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        return re.findall(r"[^\x20\x09-\x0D]+", lower) + [None]
+
+    texts = {r.doc_id: r.text for r in odd.where("doc_id is not null").collect()}
+    for least in (3, 100):
+        counts = Counter(t for d, text in texts.items() if d > least for t in tokens(text))
+        total = sum(counts.values())
+        rows = {r.doc_id: r for r in score_texts(odd, F.col("doc_id") > least).collect()}
+        for d, text in texts.items():
+            own = tokens(text)
+            base = sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own)
+            assert (rows[d].n_tokens, rows[d].n_known, rows[d].train_tokens) == (
+                len(own), sum(counts[t] > 0 for t in own), total)
+            assert math.isclose(rows[d].base_score, base, rel_tol=1e-9, abs_tol=1e-9) and rows[d].score <= 1e-6
+
+
+def test_vocabulary_grows_with_the_corpus(spark):
+    # Word k stands about 1 / k of the times that word 1 does.
+    def known(scale):
+        rows = spark.range(1, 20_000).select(F.col("id").alias("word"), (F.lit(scale) / F.col("id")).cast("long").alias("n"))
+        return len(vocabulary_of(rows.where("n > 0"), rows.agg(F.sum("n")).first()[0]).counts)
+
+    assert 2 * known(10_000) < known(1_000_000)
+
+
 def test_quality_separates_made_up_junk(spark, odd, empty):
     clean = [(k, f"The cat of house {k} and a dog. " + ". ".join(passage(k + 40 * i, 9) for i in range(8)))
              for k in range(80)]
