@@ -34,11 +34,12 @@ from strata.sinks.tables import (
     write_parquet,
 )
 from strata.sinks.tables import layer_databases as create_layer_databases
-from strata.sources.archive import raw_table
+from strata.sources.archive import ARCHIVE_SCHEMAS, raw_table
 from strata.sources.schemas import RACING_FEED_NAMES
 
 BY_SEASON = Layout(column="race_year")
 BY_RACE = Layout(bucket_of="race_id", buckets=64)
+RAW_BY_RACE = Layout(bucket_of="raceId", buckets=64)
 
 # How each silver table is laid out in folders.
 SILVER_LAYOUTS = {
@@ -181,7 +182,7 @@ def _refresh(spark: SparkSession, source_dir: str, file_date: str, entity: str,
     silver = silver_frames(frames)
     touched = R.touched_seasons(race_results_frame(silver, file_date=file_date,
                                                    raw_results=frames["results"]))
-    scoped = _season_race_results(frames, silver, touched)
+    scoped = _season_race_results(frames["results"], silver, touched)
     if entity == "driver":
         standings, ddl = R.driver_standings(scoped), R.DRIVER_STANDINGS_DDL
     else:
@@ -191,13 +192,10 @@ def _refresh(spark: SparkSession, source_dir: str, file_date: str, entity: str,
     return read_table(spark, path, ddl, BY_SEASON).join(touched, "race_year", "left_semi")
 
 
-def _season_race_results(frames: dict[str, DataFrame], silver: dict[str, DataFrame],
-                         seasons: DataFrame) -> DataFrame:
+def _season_race_results(results: DataFrame, silver: dict[str, DataFrame], seasons: DataFrame) -> DataFrame:
     """Race results of the given seasons; only those seasons' results are deduplicated and joined."""
-    season_races = (R.latest_races(frames["races"]).join(seasons, "race_year", "left_semi")
-                    .select(F.col("race_id").alias("raceId")))
-    scoped = dict(silver, results=R.results_silver(
-        frames["results"].join(season_races, "raceId", "left_semi")))
+    season_races = silver["races"].join(seasons, "race_year", "left_semi").select(F.col("race_id").alias("raceId"))
+    scoped = dict(silver, results=R.results_silver(results.join(season_races, "raceId", "left_semi")))
     return race_results_frame(scoped).join(seasons, "race_year", "left_semi")
 
 
@@ -237,14 +235,22 @@ def affected_races(before: dict[str, DataFrame], after: dict[str, DataFrame], re
 
     Those in ``touched`` (by their own results), those that are new or changed,
     and those whose circuit, or a driver or team in their ``results`` (raw
-    rows), is. Returns distinct ``race_id``.
+    rows), is. A dimension that is the same frame in both states is not
+    compared. Returns distinct ``race_id``.
     """
-    ids = {name: changed_ids(before[name], after[name], column) for name, column in DIMENSION_IDS.items()}
-    races = after["races"].select("race_id", "circuit_id")
-    found = [touched.select("race_id"), ids["races"].select(F.col("id").alias("race_id")),
-             races.join(ids["circuits"], F.col("circuit_id") == F.col("id"), "left_semi").select("race_id")]
-    found += [results.join(ids[name], F.col(column) == F.col("id"), "left_semi").select(F.col("raceId").alias("race_id"))
-              for name, column in (("drivers", "driverId"), ("constructors", "constructorId"))]
+    found = [touched.select("race_id")]
+    for name, column in DIMENSION_IDS.items():
+        if before[name] is after[name]:
+            continue
+        ids = changed_ids(before[name], after[name], column)
+        if name == "races":
+            found.append(ids.select(F.col("id").alias("race_id")))
+        elif name == "circuits":
+            found.append(after["races"].join(ids, F.col(column) == F.col("id"), "left_semi").select("race_id"))
+        else:
+            entry = "driverId" if name == "drivers" else "constructorId"
+            found.append(results.join(ids, F.col(entry) == F.col("id"), "left_semi")
+                         .select(F.col("raceId").alias("race_id")))
     return reduce(DataFrame.unionByName, found).distinct()
 
 
@@ -254,40 +260,72 @@ def seasons_of(races: DataFrame, before: DataFrame, after: DataFrame) -> DataFra
     return both.join(races, "race_id", "left_semi").select("race_year").where("race_year IS NOT NULL").distinct()
 
 
-def _batch_states(spark: SparkSession, source_dir: str):
-    """Per batch, oldest first: all rows up to it, their silver tables, and the races it affects.
+def merge_results(batch: DataFrame, path: str, staging_path: str) -> None:
+    """Keep the stored raw results, one per race and driver, current with a batch's rows."""
+    spark, ddl = batch.sparkSession, ARCHIVE_SCHEMAS["results"]
+    stored, races = read_table(spark, path, ddl, RAW_BY_RACE), batch.select(F.col("raceId").alias("id")).distinct()
+    earlier = stored.join(races, F.col("raceId").eqNullSafe(F.col("id")), "left_semi")
+    upsert_by_key(spark, R.dedupe_results(earlier.unionByName(batch)), path, ddl, ["raceId"], RAW_BY_RACE, staging_path)
+
+
+def merge_dimensions(batch: dict[str, DataFrame], stored: dict[str, DataFrame], rounds: Rounds) -> dict[str, DataFrame]:
+    """Stored silver dimensions with a batch's rows in place of theirs; those it leaves as they are stay the same frame."""
+    differing = [batch[name].drop("ingestion_date").subtract(stored[name].drop("ingestion_date"))
+                 .select(F.lit(name).alias("name")) for name in DIMENSION_IDS]
+    names = [r.name for r in reduce(DataFrame.unionByName, differing).distinct().collect()]
+    return stored | {name: rounds.materialise(
+        stored[name].join(batch[name], DIMENSION_IDS[name], "left_anti").unionByName(batch[name])
+        .where(F.col(DIMENSION_IDS[name]).isNotNull())) for name in names}
+
 
-    The first batch affects every race, given as None. The affected races are
-    written, as later steps read them several times.
+def _batch_states(spark: SparkSession, source_dir: str, store: TableStore):
+    """Per batch, oldest first: results so far, silver dimensions before and after it, and the races it affects.
+
+    Each step reads only the batch's own raw rows. What earlier batches left,
+    one result per race and driver and one row per dimension id, is stored and
+    merged with them. The first batch affects every race, given as None. The
+    affected races are written, as later steps read them several times.
     """
-    before, rounds = None, Rounds(spark, "affected-races")
+    path, staging, rounds = store.path("silver", "results_so_far"), store.scratch("results_so_far"), Rounds(spark, "batches")
+    after = None
     for row in discover_batches(spark, source_dir).select("file_date").collect():
-        frames = feeds(spark, source_dir, row.file_date)
-        silver, races = silver_frames(frames), None
+        own = {name: raw_table(spark, source_dir, name).where(F.col("file_date") == row.file_date)
+               for name in ("results", *DIMENSION_IDS)}
+        batch, before, races = {name: R.SILVER_BUILDERS[name](own[name]) for name in DIMENSION_IDS}, after, None
+        if before is None:
+            discard_staged(spark, staging)
+            write_overwrite(R.dedupe_results(own["results"]), path, RAW_BY_RACE)
+            after = {name: rounds.materialise(df) for name, df in batch.items()}
+        else:
+            after = merge_dimensions(batch, before, rounds)
+            if not own["results"].isEmpty():
+                merge_results(own["results"], path, staging)
+        results = read_table(spark, path, ARCHIVE_SCHEMAS["results"], RAW_BY_RACE)
         if before is not None:
-            own = frames["results"].where(F.col("file_date") == row.file_date).select(F.col("raceId").alias("race_id"))
-            races = rounds.materialise(affected_races(before, silver, frames["results"], own))
-        yield frames, before, silver, races
-        before = silver
+            races = rounds.materialise(affected_races(
+                before, after, results, own["results"].select(F.col("raceId").alias("race_id"))))
+        yield results, before, after, races
 
 
 def incremental_standings_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build season-partitioned driver standings batch by batch, oldest first.
 
-    Each step recomputes the seasons that the batch affects, from the batches
-    up to it, and replaces only those; the first step creates the table. A race
-    that moves to another season affects both, and a season left without rows
-    disappears. So after each batch the table equals a full recompute.
+    Each step recomputes the seasons that the batch affects, from stored rows
+    and the batch's own, and replaces only those; the first step creates the
+    table. A race that moves to another season affects both, and a season left
+    without rows disappears. So after each batch the table equals a full
+    recompute.
     """
     store = store_for(spark, source_dir, "incremental_standings_refresh")
     checkpoint_dir(spark, store)
     path = store.path("gold", "driver_standings_incremental")
-    for frames, before, silver, races in _batch_states(spark, source_dir):
+    for results, before, silver, races in _batch_states(spark, source_dir, store):
         if races is None:
-            write_overwrite(R.driver_standings(race_results_frame(silver)), path, BY_SEASON)
+            rows = race_results_frame(silver | {"results": R.results_silver(results)})
+            write_overwrite(R.driver_standings(rows), path, BY_SEASON)
         elif not races.isEmpty():
             seasons = Rounds(spark, "seasons").materialise(seasons_of(races, before["races"], silver["races"]))
-            replace_partitions(R.driver_standings(_season_race_results(frames, silver, seasons)), seasons, path,
+            replace_partitions(R.driver_standings(_season_race_results(results, silver, seasons)), seasons, path,
                                R.DRIVER_STANDINGS_DDL, BY_SEASON, store.scratch("standings_staging"))
     return read_table(spark, path, R.DRIVER_STANDINGS_DDL, BY_SEASON)
 
@@ -305,18 +343,17 @@ def incremental_race_results(spark: SparkSession, source_dir: str) -> DataFrame:
     checkpoint_dir(spark, store)
     path = store.path("gold", "race_results")
 
-    def report(silver: dict[str, DataFrame]) -> DataFrame:
-        return R.race_results(silver["results"], silver["races"], silver["circuits"], silver["drivers"],
+    def report(results: DataFrame, silver: dict[str, DataFrame]) -> DataFrame:
+        return R.race_results(R.results_silver(results), silver["races"], silver["circuits"], silver["drivers"],
                               silver["constructors"], keep_file_date=True)
 
-    for frames, _, silver, races in _batch_states(spark, source_dir):
+    for results, _, silver, races in _batch_states(spark, source_dir, store):
         if races is None:
-            write_overwrite(report(silver), path, BY_RACE)
-        else:
-            own = frames["results"].join(races.withColumnRenamed("race_id", "raceId"), "raceId", "left_semi")
-            replace_changed_groups(report(silver | {"results": R.results_silver(own)}), races, path,
-                                   R.RACE_RESULTS_BATCH_DDL, BY_RACE, store.scratch("race_results_staging"),
-                                   apart_from=["created_date"])
+            write_overwrite(report(results, silver), path, BY_RACE)
+        elif not races.isEmpty():
+            own = results.join(races.withColumnRenamed("race_id", "raceId"), "raceId", "left_semi")
+            replace_changed_groups(report(own, silver), races, path, R.RACE_RESULTS_BATCH_DDL, BY_RACE,
+                                   store.scratch("race_results_staging"), apart_from=["created_date"])
     return read_table(spark, path, R.RACE_RESULTS_BATCH_DDL, BY_RACE)
 
 

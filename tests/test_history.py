@@ -87,3 +87,21 @@ def test_incremental_tables_equal_full_ones(spark, scratch_dir):
         (1, 2020, "D 1", 20.0, second), (1, 2020, "D 2", 18.0, first), (2, 2020, "D 1", 25.0, first)]
     # The last batch changed nothing, so every race keeps the load time of the batch before.
     assert table.select("created_date").distinct().count() == 1
+
+
+def test_each_batch_merges_with_stored_rows(spark, scratch_dir):
+    first, second, third = "2020-01-01", "2020-01-08", "2020-01-15"
+    # The second batch brings an outdated row of driver 1 and amends driver 2; the third only renames driver 2.
+    results = [(5, 1, 1, 1, 25, first), (6, 1, 2, 2, 18, first), (4, 1, 1, 9, 2, second), (7, 1, 2, 3, 15, second)]
+    _archive(spark, scratch_dir, results)
+    path = f"{scratch_dir}/drivers.parquet"
+    drivers = spark.read.parquet(path)
+    renamed = (drivers.where("driverId = 2").limit(1).withColumn("file_date", F.lit(third))
+               .withColumn("name", F.struct(F.lit("New").alias("forename"), F.lit("Name").alias("surname"))))
+    rows = drivers.unionByName(renamed).collect()
+    spark.createDataFrame(rows, drivers.schema).write.mode("overwrite").parquet(path)
+    want = {("D 1", 25.0), ("New Name", 15.0)}
+    standings = racing.incremental_standings_refresh(spark, scratch_dir).collect()
+    assert {(r.driver_name, r.total_points) for r in standings} == want and len(standings) == 2
+    table = racing.incremental_race_results(spark, scratch_dir).collect()
+    assert {(r.driver_name, r.points) for r in table} == want and len(table) == 2
