@@ -9,6 +9,7 @@ import pytest
 
 from strata.jobs import racing, trips
 from strata.operators.graph import component_sizes, connected_components, pagerank
+from strata.operators.iteration import Rounds
 from strata.operators.ratings import elo_ratings
 
 
@@ -100,6 +101,18 @@ def test_elo_matches_sequential_updates(spark, block):
         assert abs(got[p][0] - want[p]) < 1e-9 and got[p][1] == want_rated[p]
 
 
+def test_elo_rounds_do_not_follow_the_number_of_events(spark, monkeypatch):
+    # Each event shares a player with the next one, so none can be rated before the one ahead of it is.
+    entries = [(e, e, e + side, 1 + (side + e) % 2) for e in range(60) for side in range(2)]
+    written, write = [], Rounds.materialise
+    monkeypatch.setattr(Rounds, "materialise", lambda self, df: written.append(1) or write(self, df))
+    got = elo_ratings(spark.createDataFrame(entries, "event_id long, event_order long, player_id long, place int"))
+    want, want_rated = _elo_python(entries)
+    assert {r.player_id: r.events_rated for r in got.collect()} == want_rated
+    assert all(abs(r.rating - want[r.player_id]) < 1e-9 for r in got.collect())
+    assert len(written) < 12
+
+
 def test_driver_elo_on_archive(spark, data_root):
     source = os.path.join(data_root, "sf0.001")
     res = pd.read_parquet(os.path.join(source, "results.parquet"))
