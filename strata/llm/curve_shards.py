@@ -19,8 +19,6 @@ from strata.llm.shared_files import working_folder
 from strata.operators.iteration import Rounds
 
 BITS = 5
-# Values drawn of a text column to cut it into cells; they only steer where rows lie.
-SAMPLE = 4096
 LAW = "rows"
 
 
@@ -51,15 +49,23 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _edges(table: DataFrame, name: str, cells: int) -> np.ndarray:
-    """Values that cut a column into equally filled cells; of text, those of a sample of whole values."""
-    if isinstance(table.schema[name].dataType, StringType):
-        drawn = (table.select(name).where(F.col(name).isNotNull())
-                 .orderBy(F.xxhash64(name, F.monotonically_increasing_id())).limit(SAMPLE).collect())
-        found = sorted(r[0] for r in drawn)
-        found = [found[len(found) * k // cells] for k in range(1, cells)] if found else []
-        return np.array(found, object)
-    shares = [k / cells for k in range(1, cells)]
-    return np.array(table.agg(F.percentile_approx(F.col(name).cast("double"), shares)).first()[0] or [], float)
+    """Values that cut a column into equally filled cells, from the counts of all its values. Nulls are left out."""
+    text = isinstance(table.schema[name].dataType, StringType)
+    counts = (table.select((F.col(name) if text else F.col(name).cast("double")).alias("value"))
+              .where("value IS NOT NULL").groupBy("value").agg(F.count(F.lit(1)).alias("n")))
+    # Each task holds a range of the values, so only the tasks' sums have to be strung together.
+    counts = Rounds(table.sparkSession, "edges").materialise(
+        counts.repartitionByRange("value").withColumn("task", F.spark_partition_id()))
+    earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = counts.groupBy("task").agg(F.sum("n").alias("rows")).withColumn(
+        "before", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("task").orderBy("value"))
+    total = tasks.agg(F.sum("rows")).first()[0]
+    if not total:
+        return np.array([], object if text else float)
+    found = counts.join(F.broadcast(tasks), "task").withColumn("upto", upto).agg(
+        *(F.min(F.when(F.col("upto") * cells >= total * k, F.col("value"))) for k in range(1, cells))).first()
+    return np.array(list(found), object if text else float)
 
 
 def curve_place(table: DataFrame, columns: list[str], bits: int = BITS) -> Column:

@@ -9,7 +9,7 @@ from datetime import datetime
 import numpy as np
 from pyspark.sql import functions as F
 
-from strata.llm.curve_shards import hilbert_index, write_shards
+from strata.llm.curve_shards import _edges, hilbert_index, write_shards
 from strata.llm.language_model import score_texts, train, vocabulary_of
 from strata.llm.quality import judge_quality
 from strata.llm.web_archives import read_archives, records, write_archives
@@ -43,6 +43,12 @@ def test_repeated_rows_and_like_named_columns(spark, scratch_dir):
     assert sum(len({r.source for r in got if r.shard == s}) for s in range(24)) <= 24 + 8
 
 
+def test_cells_are_cut_by_all_values(spark):
+    rows = spark.range(20_000).selectExpr("format_string('%05d', id) AS source", "id AS n_chars")
+    assert list(_edges(rows, "source", 4)) == ["04999", "09999", "14999"]
+    assert list(_edges(rows, "n_chars", 4)) == [4999, 9999, 14999]
+
+
 def test_archives_round_trip(spark, scratch_dir):
     page = "<p>" + "same " * 40
     rows = [(5, "u5", page), (3, "u3", page), (9, None, page), (1, "u1", "short"), (2, "u\n2", "short"), (4, "u4", None),
