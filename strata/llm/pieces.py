@@ -35,7 +35,7 @@ PATTERN = re.compile(
 SEAM = re.compile(r"(?<=\S) (?=\S)")
 SECTION = 1 << 20
 # Distinct pieces that a worker process remembers before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 _known: dict[tuple, dict] = {}
 
 

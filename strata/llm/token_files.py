@@ -39,6 +39,23 @@ def _tools(tokenizer: str) -> tuple[Cutter, Tokenizer]:
     return Cutter(tokenizer), Tokenizer.from_file(tokenizer)
 
 
+def _ids_of(pieces: list[str], cut: Cutter, library: Tokenizer, kind: np.dtype) -> list[bytes]:
+    """The library's ids of each piece.
+
+    Pieces go to it as one text with a special string between them, which it
+    never merges with its neighbours; a call for each piece costs far more.
+    """
+    marks = [t for t in cut.spec["added_tokens"] if not (t["lstrip"] or t["rstrip"] or t["single_word"])]
+    if marks:
+        text = marks[0]["content"].join(pieces)
+        ids = np.array(library.encode_batch_fast([text], add_special_tokens=False)[0].ids, kind)
+        at = [-1, *np.flatnonzero(ids == marks[0]["id"]).tolist(), len(ids)]
+        if len(at) == len(pieces) + 1:
+            data, size = ids.tobytes(), kind.itemsize
+            return [data[(a + 1) * size:b * size] for a, b in zip(at, at[1:])]
+    return [np.array(e.ids, kind).tobytes() for e in library.encode_batch_fast(pieces, add_special_tokens=False)]
+
+
 def _encode(tokenizer: str, end: int, kind: np.dtype):
     """Batches of texts to one array of ids per text, each piece encoded once by the library."""
     cut, library = _tools(tokenizer)
@@ -47,11 +64,11 @@ def _encode(tokenizer: str, end: int, kind: np.dtype):
         out = [[] for _ in range(len(texts))]
         for group in cut.groups(texts):
             known = remembered("ids", tokenizer, kind)
+            known.update((text, np.array([i], kind).tobytes()) for text, i in cut.special.items())
             new = list(set().union(*(pieces for _, pieces in group)).difference(known))
-            for k in range(0, len(new), 10_000):
-                some = new[k:k + 10_000]
-                found = library.encode_batch_fast(some, add_special_tokens=False)
-                known.update(zip(some, (np.array(e.ids, kind).tobytes() for e in found)))
+            for k in range(0, len(new), 1000):
+                some = new[k:k + 1000]
+                known.update(zip(some, _ids_of(some, cut, library, kind)))
             for i, pieces in group:
                 out[i].append(b"".join(map(known.__getitem__, pieces)))
         last = np.array([end], kind).tobytes()

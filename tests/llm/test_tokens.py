@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from strata.llm.piece_paths import PiecePaths, combine
 from strata.llm.sentence_pieces import decode_pieces, encode_pieces
 from strata.llm.token_counts import count_tokens
-from strata.llm.token_files import read_token_index, write_token_files
+from strata.llm.token_files import _ids_of, _tools, read_token_index, write_token_files
 
 
 def test_counts_and_files_match_the_library(odd, empty, tokenizers, scratch_dir):
@@ -30,6 +30,20 @@ def test_counts_and_files_match_the_library(odd, empty, tokenizers, scratch_dir)
     assert read_token_index(write_token_files(empty, f"{scratch_dir}/b", path)).count() == 0
 
 
+def test_pieces_go_to_the_library_as_one_text(tokenizers):
+    cut, library = _tools(f"{tokenizers}/byte_bpe_50k.json")
+    sent = []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    pieces = [" word", "  ", "\n", "<|", "|>", " é", "'s", "<|endoftext|", *(f" {k:x}" for k in range(500))]
+    want = [np.array(library.encode(p, add_special_tokens=False).ids, "<u2").tobytes() for p in pieces]
+    assert _ids_of(pieces, cut, Counted(), np.dtype("<u2")) == want and len(sent) == 1
+
+
 def test_pieces_match_the_library_and_come_back(odd, empty, tokenizers):
     path = os.path.join(tokenizers, "piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=path)
