station_stock_needs: shuffle each bike movement once for its running balance

Symptom: Working out the balances shuffled nearly every arrival and departure twice, and then a row for almost every minute of a station.
Evidence: Over 0.07 GB of tables the query wrote and read 259 MB of shuffle data at 391 CPU seconds a GB. Movements were first grouped by moment and then dealt out again by minute.
Fix: The window over a step already counts changes of one moment together, so the grouping before it is gone. Steps have a settable length; stations use an hour, since few bikes move at one station in that time.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 526 -> 306 s, shuffle 2.47 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.45 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 604 -> 307 MB; at 6 GB of input CPU 1950 -> 1248 s, shuffle 14.32 -> 8.61 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.69 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 508 -> 330 s, shuffle 2.47 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.45 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 604 -> 307 MB.

@@ -6,22 +6,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_extremes(changes: DataFrame, keys: list[str]) -> DataFrame:
+def running_extremes(changes: DataFrame, keys: list[str], step_minutes: int = 1) -> DataFrame:
     """Lowest, highest and last running sum of ``change`` in order of ``at``, per ``keys``.
 
     The sum starts at 0, which counts as a value; changes at the same moment
-    count together. Each minute is summed up by itself first and the minutes
-    are then strung together, so no task sorts all changes of a busy key.
+    count together. Each step of ``step_minutes`` is summed up by itself first
+    and the steps are then strung together, so no task sorts all changes of a
+    busy key. Longer steps leave fewer sums to string together; a step of one
+    key should hold no more changes than a task can sort.
     Returns ``(keys, lowest, highest, net)``.
     """
-    moments = changes.groupBy(*keys, "at").agg(F.sum("change").alias("change")).withColumn(
-        "minute", F.expr("unix_micros(at) div 60000000"))
-    within = Window.partitionBy(*keys, "minute").orderBy("at")
-    minutes = moments.withColumn("sum", F.sum("change").over(within)).groupBy(*keys, "minute").agg(
-        F.min("sum").alias("low"), F.max("sum").alias("high"), F.sum("change").alias("net"))
-    earlier = Window.partitionBy(*keys).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    # Ordered by time alone, the window's frame ends with the last change of the same moment.
+    within = Window.partitionBy(*keys, "step").orderBy("at")
+    steps = (changes.withColumn("step", F.expr(f"unix_micros(at) div {step_minutes * 60_000_000}"))
+             .withColumn("sum", F.sum("change").over(within)).groupBy(*keys, "step")
+             .agg(F.min("sum").alias("low"), F.max("sum").alias("high"), F.sum("change").alias("net")))
+    earlier = Window.partitionBy(*keys).orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     carried = F.coalesce(F.sum("net").over(earlier), F.lit(0))
-    return (minutes.withColumns({"low": carried + F.col("low"), "high": carried + F.col("high")}).groupBy(*keys)
+    return (steps.withColumns({"low": carried + F.col("low"), "high": carried + F.col("high")}).groupBy(*keys)
             .agg(F.least(F.lit(0), F.min("low")).cast("bigint").alias("lowest"),
                  F.greatest(F.lit(0), F.max("high")).cast("bigint").alias("highest"),
                  F.sum("net").cast("bigint").alias("net")))

@@ -225,7 +225,7 @@ def station_stock_needs(trips: DataFrame) -> DataFrame:
     arrive = rides.select(F.col("end_station_id").alias("station_id"), F.col("ended_at").alias("at"),
                           F.lit(1).alias("change"))
     changes = leave.unionByName(arrive).where("station_id IS NOT NULL AND at IS NOT NULL")
-    days = running_extremes(changes.withColumn("day", utc_date("at")), ["station_id", "day"])
+    days = running_extremes(changes.withColumn("day", utc_date("at")), ["station_id", "day"], step_minutes=60)
     return days.select("station_id", "day", (-F.col("lowest")).alias("bikes_needed"),
                        F.col("highest").alias("docks_needed"), "net")
 

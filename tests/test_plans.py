@@ -3,6 +3,7 @@
 import os
 
 from strata.jobs import racing, trips
+from strata.operators.balance import running_extremes
 
 
 def _plan(df) -> str:
@@ -27,3 +28,10 @@ def test_no_python_udfs_in_standings_or_trip_gold(spark, data_root):
                trips.top_routes_daily(spark, source), racing.championship_leader_by_round(spark, source)):
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_running_balances_shuffle_each_change_once(spark):
+    changes = spark.createDataFrame([], "station STRING, at TIMESTAMP, change INT")
+    plan = _plan(running_extremes(changes, ["station"]))
+    # One shuffle brings together the changes of a step, the other the steps of a key.
+    assert plan.count("Exchange hashpartitioning") == 2
