station_stock_needs: read the trips and find distinct rides once

Symptom: The query read the trips table twice and shuffled all ride ids twice.
Evidence: Departures and arrivals were two branches over the distinct rides. Each branch kept other columns, so neither the scan nor the shuffle by ride id was shared: 3.2 million rows read for 1.6 million trips, 175 MB of shuffle data, 315 CPU seconds a GB.
Fix: Each distinct ride now gives its departure and its arrival in one step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 526 -> 306 s, shuffle 2.47 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.45 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 604 -> 307 MB; at 6 GB of input CPU 1950 -> 1248 s, shuffle 14.32 -> 8.61 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.69 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 508 -> 330 s, shuffle 2.47 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.45 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 604 -> 307 MB.

@@ -219,12 +219,12 @@ def station_daily_net_flow(trips: DataFrame) -> DataFrame:
 
 def station_stock_needs(trips: DataFrame) -> DataFrame:
     """Bikes and free docks that each station needs at the start of a day to never run empty or full."""
-    rides = distinct_rides(trips)
-    leave = rides.select(F.col("start_station_id").alias("station_id"), F.col("started_at").alias("at"),
-                         F.lit(-1).alias("change"))
-    arrive = rides.select(F.col("end_station_id").alias("station_id"), F.col("ended_at").alias("at"),
-                          F.lit(1).alias("change"))
-    changes = leave.unionByName(arrive).where("station_id IS NOT NULL AND at IS NOT NULL")
+    def change(station: str, at: str, bikes: int) -> F.Column:
+        return F.struct(F.col(station).alias("station_id"), F.col(at).alias("at"), F.lit(bikes).alias("change"))
+
+    changes = distinct_rides(trips).select(F.inline(F.array(
+        change("start_station_id", "started_at", -1), change("end_station_id", "ended_at", 1),
+    ))).where("station_id IS NOT NULL AND at IS NOT NULL")
     days = running_extremes(changes.withColumn("day", utc_date("at")), ["station_id", "day"], step_minutes=60)
     return days.select("station_id", "day", (-F.col("lowest")).alias("bikes_needed"),
                        F.col("highest").alias("docks_needed"), "net")

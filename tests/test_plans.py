@@ -35,3 +35,8 @@ def test_running_balances_shuffle_each_change_once(spark):
     plan = _plan(running_extremes(changes, ["station"]))
     # One shuffle brings together the changes of a step, the other the steps of a key.
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_stock_needs_find_distinct_rides_once(spark, data_root):
+    plan = _plan(trips.station_stock_needs(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("Exchange hashpartitioning(ride_id") == 1
