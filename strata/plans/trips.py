station_directory: find positions and names in one aggregation

Symptom: The query shuffled several times the size of the trips it reads: 277 MB written and 427 MB read over 0.07 GB of tables, at 458 CPU seconds a GB.
Evidence: Positions and names were worked out in two branches. Each read the shuffled rides again, counted all uses per name and exact position, and shuffled those counts. The test for empty names also ran the Python normaliser on every single use.
Fix: Each use now gives one row with its position and one with its name, and a single aggregation takes the medians and counts the names. Only counted names are normalised, and the join of both branches is gone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 575 -> 350 s, shuffle 2.69 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 1997 -> 1179 s, shuffle 16.04 -> 10.12 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.85 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 535 -> 371 s, shuffle 2.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -408,24 +408,28 @@ def station_directory(trips: DataFrame) -> DataFrame:
 
     The name is the most frequent one, trimmed and in NFC form; of equally
     frequent names, the first in code point order. The position is the exact
-    median of each coordinate. Uses are counted per (id, name, position)
-    first, so a busy station brings only its distinct spellings and readings.
+    median of each coordinate. Every use of a station gives two rows, one
+    with its position and one with its name, so that one aggregation finds
+    the medians of each station and counts its spellings.
     """
-    def side(name: str) -> F.Column:
-        return F.struct(F.col(f"{name}_station_id").alias("station_id"), F.col(f"{name}_station_name").alias("name"),
-                        F.col(f"{name}_lat").alias("lat"), F.col(f"{name}_lng").alias("lng"))
-
-    ends = distinct_rides(trips).select(F.inline(F.array(side("start"), side("end"))))
-    seen = (ends.where(F.col("station_id").isNotNull()).groupBy("station_id", "name", "lat", "lng")
-            .agg(F.count(F.lit(1)).alias("n")))
-    stations = seen.groupBy("station_id").agg(
-        F.percentile("lat", 0.5, F.col("n")).alias("lat"), F.percentile("lng", 0.5, F.col("n")).alias("lng"),
-        F.sum("n").alias("uses"))
-    spelled = seen.where(F.col("name").isNotNull()).groupBy("station_id", "name").agg(F.sum("n").alias("n"))
-    names = (spelled.select("station_id", nfc(F.regexp_replace("name", r"^\s+|\s+$", "")).alias("name"), "n")
-             .where(F.col("name") != "").groupBy("station_id", "name").agg(F.sum("n").alias("n"))
-             .groupBy("station_id").agg(F.min(F.struct(-F.col("n"), "name"))["name"].alias("name")))
-    return stations.join(names, "station_id", "left").select("station_id", "name", "lat", "lng", "uses")
+    def row(side: str, name: F.Column, lat: F.Column, lng: F.Column) -> F.Column:
+        return F.struct(F.col(f"{side}_station_id").alias("station_id"), name.alias("name"),
+                        lat.alias("lat"), lng.alias("lng"))
+
+    no_name, no_degrees = F.lit(None).cast("string"), F.lit(None).cast("double")
+    rows = [r for side in ("start", "end") for r in (
+        row(side, no_name, F.col(f"{side}_lat"), F.col(f"{side}_lng")),
+        row(side, F.coalesce(f"{side}_station_name", F.lit("")), no_degrees, no_degrees))]
+    seen = distinct_rides(trips).select(F.inline(F.array(*rows))).where(F.col("station_id").isNotNull())
+    spelled = seen.groupBy("station_id", "name").agg(
+        F.percentile("lat", 0.5).alias("lat"), F.percentile("lng", 0.5).alias("lng"), F.count(F.lit(1)).alias("n"))
+    named = (spelled.withColumn("name", nfc(F.regexp_replace("name", r"^\s+|\s+$", ""))).groupBy("station_id", "name")
+             .agg(F.max("lat").alias("lat"), F.max("lng").alias("lng"), F.sum("n").alias("n")))
+    # The row without a name has the station's position and its number of uses.
+    return named.groupBy("station_id").agg(
+        F.min(F.when(F.col("name") != "", F.struct(-F.col("n"), "name")))["name"].alias("name"),
+        F.max("lat").alias("lat"), F.max("lng").alias("lng"),
+        F.max(F.when(F.col("name").isNull(), F.col("n"))).alias("uses"))
 
 
 # --- demand ------------------------------------------------------------------

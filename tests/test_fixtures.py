@@ -33,6 +33,29 @@ def test_daily_ride_summary_fixture(spark):
     assert got == {"2025-04-10": (30.0, 0.33, 10.33, 4), "2025-04-11": (-5.0, -5.0, -5.0, 1)}
 
 
+def test_station_directory_fixture(spark):
+    at = dt.datetime(2025, 4, 10, 10)
+
+    def ride(ride_id, start, end):
+        (a, name_a, lat_a, lng_a), (b, name_b, lat_b, lng_b) = start, end
+        return (ride_id, "classic_bike", at, at, name_a, a, name_b, b, lat_a, lng_a, lat_b, lng_b, "member")
+
+    nowhere = (None, "Depot", 9.0, 9.0)
+    rows = [
+        ride("r1", ("s1", " Caf\u00e9", 1.0, 5.0), ("s1", "Cafe\u0301 ", 2.0, None)),
+        ride("r2", ("s1", "Bar", 4.0, 7.0), ("s2", None, None, None)),
+        ride("r2", ("s1", "Bar", 4.0, 7.0), ("s2", None, None, None)),
+        ride(None, ("s2", "", 3.0, 3.0), ("s3", "b", 1.0, 1.0)),
+        ride(None, ("s2", "  ", 3.0, 3.0), ("s3", "B", 2.0, 4.0)),
+        ride("r3", nowhere, ("s4", "Pier", None, None)),
+        ride("r4", nowhere, ("s4", None, None, None)),
+    ]
+    got = {tuple(r) for r in T.station_directory(spark.createDataFrame(rows, TRIPS_DDL)).collect()}
+    assert got == {("s1", "Caf\u00e9", 2.0, 6.0, 3), ("s2", None, 3.0, 3.0, 3), ("s3", "B", 1.5, 2.5, 2),
+                   ("s4", "Pier", None, None, 2)}
+    assert T.station_directory(spark.createDataFrame([], TRIPS_DDL)).count() == 0
+
+
 def test_daily_station_performance_fixture(spark):
     silver = T.trips_silver(T.trips_bronze(trips_fixture(spark), RUN), RUN)
     got = {(r[0].isoformat(), r[1]): (r[2], r[3]) for r in T.daily_station_performance(silver).collect()}

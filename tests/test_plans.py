@@ -40,3 +40,10 @@ def test_running_balances_shuffle_each_change_once(spark):
 def test_stock_needs_find_distinct_rides_once(spark, data_root):
     plan = _plan(trips.station_stock_needs(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("Exchange hashpartitioning(ride_id") == 1
+
+
+def test_station_directory_shuffles_uses_once(spark, data_root):
+    plan = _plan(trips.station_directory(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("Exchange hashpartitioning(ride_id") == 1
+    # Names are normalised once they are counted, not for every use of a station.
+    assert plan.count("ArrowEvalPython") == 1 and "Join" not in plan
