@@ -37,6 +37,24 @@ def test_csv_export_returns_every_value(spark, scratch_dir):
     assert spark.read.parquet(store.path("gold", "daily_ride_summary")).first().total_trips == 2 * len(NAMES)
 
 
+def test_both_gold_tables_come_from_one_read_of_silver(spark, scratch_dir, monkeypatch):
+    day, store, plans = 24 * 3600 * 1_000_000, TableStore(scratch_dir), {}
+    rides = [("a", 0, 90_500_000, "x"), ("a", 0, 90_500_000, "x"), ("b", 5, 61_000_000, None), (None, 7, 8_000_000, "y"),
+             ("c", 9, None, "y"), ("d", day, None, " x"), ("e", 2 * day, day, ""), (None, 3 * day, None, None)]
+    write = trips.write_overwrite
+
+    def noted(df, path):
+        plans[path] = df._jdf.queryExecution().executedPlan().toString()
+        write(df, path)
+    monkeypatch.setattr(trips, "write_overwrite", noted)
+    tables = trips.load_trip_layers(spark, _trips(spark, rides), trips.MANUAL_RUN, store)
+    for name, build in (("daily_ride_summary", T.daily_ride_summary), ("daily_station_performance", T.daily_station_performance)):
+        assert "InMemoryTableScan" in plans[store.path("gold", name)]
+        got, want = tables[name], build(tables["trips_silver"])
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_quarantine_takes_rows_that_break_rules(spark, scratch_dir):
     minute = 60_000_000
     rides = [("a", 0, minute, "x"), ("a", 0, minute, "x"), ("a", 0, minute, "x"), ("b", 5 * minute, minute, "x"),
